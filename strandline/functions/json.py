@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,21 +81,24 @@ def encode_user_value(*columns: Column | str) -> Column:
 _END_MARK = "~strandline:end-of-text~"
 
 
-def strict_json(text: Column) -> Column:
-    """The text as a VARIANT when it is exactly one strict JSON value, else NULL.
+def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the text column as a VARIANT when it is exactly one strict JSON value.
 
     ``try_parse_json`` rejects single quotes and bare NaN but ignores text after the
     first value. Wrapping the text as ``[text,"<mark>"]`` and requiring a two-element
     array ending in the mark rejects trailing text too, because the mark cannot be
     reached unless the whole text was consumed as one value. Text containing the mark
-    is rejected.
+    is rejected. Each step is its own projection, so the text is parsed once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARK + '"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ok = ((F.instr(text, _END_MARK) == 0)
-          & (F.size(items) == 2)
-          & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)))
-    return F.when(ok, F.element_at(items, 1))
+    t = F.col(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"' + _END_MARK + '"]')))
+    staged = df.withColumn("_sj_w", wrapped).withColumn(
+        "_sj_items", F.try_variant_get(F.col("_sj_w"), "$", "array<variant>"))
+    ok = ((F.instr(t, _END_MARK) == 0)
+          & (F.size("_sj_items") == 2)
+          & (F.try_variant_get(F.col("_sj_w"), "$[1]", "string") == F.lit(_END_MARK)))
+    return staged.withColumn(out, F.when(ok, F.element_at("_sj_items", 1))).drop(
+        "_sj_w", "_sj_items")
 
 
 def variant_kind(v: Column) -> Column:

@@ -1,11 +1,15 @@
-"""Recorded API answers: classifying envelopes and unwrapping the first profile."""
+"""Recorded API answers: classifying envelopes and unwrapping the first profile.
+
+The envelope is parsed once into a VARIANT, and every later test reads staged
+columns, so a body is never parsed twice for one decision.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.json import strict_json, variant_kind
+from strandline.functions.json import variant_kind, with_strict_json
 from strandline.schemas import RESPONSE_SCHEMA
 
 # Envelope kinds, in the order the rules are tested.
@@ -17,42 +21,47 @@ def is_success_status(status: Column) -> Column:
     return status.between(200, 299)
 
 
-def envelope_parts(body: Column) -> tuple[Column, Column]:
-    """The strictly parsed body and its ``results`` array (VARIANT elements)."""
-    v = strict_json(body)
-    results = F.when(variant_kind(v) == "OBJECT",
-                     F.try_variant_get(v, "$.results", "array<variant>"))
-    return v, results
-
-
-def envelope_kind(status: Column, body: Column) -> Column:
-    """Why an answer can or cannot give a profile, as one of ``ENVELOPE_KINDS``."""
-    v, results = envelope_parts(body)
-    first_kind = variant_kind(F.element_at(results, 1))
-    return (F.when(status.isNull(), F.lit("no_response"))
-            .when(~is_success_status(status), F.lit("http_error"))
-            .when(v.isNull(), F.lit("not_json"))
-            .when(results.isNull(), F.lit("no_results"))
-            .when(F.size(results) == 0, F.lit("empty_results"))
-            .when(first_kind != "OBJECT", F.lit("bad_first"))
+def with_results(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_env_json`` (strict VARIANT or NULL) and ``_env_results`` (the results array)."""
+    v = with_strict_json(df, body, "_env_json")
+    return v.withColumn("_env_results", F.when(
+        variant_kind(F.col("_env_json")) == "OBJECT",
+        F.try_variant_get(F.col("_env_json"), "$.results", "array<variant>")))
+
+
+def with_envelope_kind(df: DataFrame, status: str = "http_status", body: str = "body",
+                       out: str = "kind") -> DataFrame:
+    """Add ``out``: why an answer can or cannot give a profile (``ENVELOPE_KINDS``)."""
+    r = with_results(df, body).withColumn(
+        "_env_first", variant_kind(F.element_at("_env_results", 1)))
+    s = F.col(status)
+    kind = (F.when(s.isNull(), F.lit("no_response"))
+            .when(~is_success_status(s), F.lit("http_error"))
+            .when(F.col("_env_json").isNull(), F.lit("not_json"))
+            .when(F.col("_env_results").isNull(), F.lit("no_results"))
+            .when(F.size("_env_results") == 0, F.lit("empty_results"))
+            .when(F.col("_env_first") != "OBJECT", F.lit("bad_first"))
             .otherwise(F.lit("ok")))
+    return r.withColumn(out, kind).drop("_env_json", "_env_results", "_env_first")
 
 
-def is_usable_answer(status: Column, body: Column) -> Column:
-    """True when the answer is a 2xx JSON object whose results start with an object."""
-    return F.coalesce(envelope_kind(status, body) == "ok", F.lit(False))
+def usable_answers(df: DataFrame, status: str = "http_status", body: str = "body") -> DataFrame:
+    """Keep answers that are 2xx JSON objects whose results start with an object."""
+    return (with_envelope_kind(df, status, body, "_env_kind")
+            .where(F.col("_env_kind") == "ok").drop("_env_kind"))
 
 
-def result_count(body: Column) -> Column:
-    """Length of the ``results`` array of a strict JSON object body, else NULL."""
-    _, results = envelope_parts(body)
-    return F.size(results)
+def with_result_count(df: DataFrame, body: str = "body", out: str = "result_count") -> DataFrame:
+    """Add ``out``: the results array length of a strict JSON object body, else NULL."""
+    return (with_results(df, body).withColumn(out, F.size("_env_results"))
+            .drop("_env_json", "_env_results"))
 
 
 def first_result(body: Column) -> Column:
     """The first profile of an answer body as a ``PROFILE_SCHEMA`` struct.
 
     Parsing is permissive per field, so a wrongly typed leaf is NULL while its
-    neighbours survive. JSON numbers in text leaves keep their digits.
+    neighbours survive. JSON numbers in text leaves keep their digits. Select it
+    into a column of its own before reading its leaves.
     """
     return F.get(F.from_json(body, RESPONSE_SCHEMA).getField("results"), 0)

@@ -118,3 +118,15 @@ def allow_duplicate_json_keys(spark) -> None:
     checks here do too.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_json_object_text(text: Column) -> Column:
+    """True when the text parses, under the permissive user-record rules, as one object.
+
+    A schema of one text field rejects no value type, so the corrupt-record column
+    is filled only when the text is not an object at all (null, arrays, truncated
+    text). Single quotes and text after the object are tolerated, as when parsing.
+    """
+    probe = F.from_json(text, "_probe STRING, _corrupt_record STRING",
+                        {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return text.isNotNull() & probe.getField(CORRUPT_COLUMN).isNull()

@@ -245,3 +245,10 @@ def heavy_email_senders(spark: SparkSession, tables_dir: str, share: float = 0.0
                         & (F.col("t.count") >= F.col("total") * cutoff))
             .select(F.col("t.item").alias("email"), F.col("t.count").cast("long")
                     .alias("approx_records")))
+
+
+def linked_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed record's identity root: components over shared e-mail or name and zip."""
+    from strandline.operators.identity import link_records
+    from strandline.session import new_run_folder
+    return link_records(landed_records(spark, tables_dir), new_run_folder(spark, "identities"))

@@ -69,17 +69,19 @@ def land_files(rows: DataFrame, output: str, checkpoint: str,
     return batch_listener(rows.sparkSession).wait_for(q)
 
 
-def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+def claim_output(spark: SparkSession, output: str, checkpoint: str, new: bool = False) -> None:
     """Tie ``output`` to one checkpoint: refuse to pair it with any other.
 
     Batch ids restart at 0 with a new checkpoint, so writing by batch id into a
     folder that another checkpoint filled would replace its rows.
     """
     marker = f"{output}/_checkpoint"
-    try:
-        owner = spark.read.json(marker).first()
-    except AnalysisException:
-        owner = None
+    owner = None
+    if not new:
+        try:
+            owner = spark.read.json(marker).first()
+        except AnalysisException:
+            owner = None
     if owner is None:
         spark.createDataFrame([(checkpoint,)], "checkpoint STRING").write.mode(
             "overwrite").json(marker)

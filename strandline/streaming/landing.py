@@ -55,7 +55,7 @@ def start_file_landing(rows: DataFrame, output: str, checkpoint: str,
     if query_name:
         w = w.queryName(query_name)
     q = _trigger(w, trigger).start(output)
-    listener.watch(str(q.id), output)
+    listener.watch(str(q.runId), output)
     return q
 
 

@@ -181,7 +181,7 @@ def compacted_landing(spark: SparkSession, tables_dir: str,
     return read_landed_users(spark, data)
 
 
-def landed_continuously(spark: SparkSession, tables_dir: str, interval: str = "60 seconds",
+def landed_continuously(spark: SparkSession, tables_dir: str, interval: str = "5 seconds",
                         sources=None) -> DataFrame:
     """Landing on a processing-time trigger, stopped once it has caught up."""
     out, ckpt = _run(spark, "land-continuous")

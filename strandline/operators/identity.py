@@ -84,12 +84,16 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     A record is a node when its name or e-mail is not NULL; its root is the record
     with the least (partition, offset) in its component, itself when unlinked.
     """
+    spark = records.sparkSession
     nodes = records.where(F.col("name").isNotNull() | F.col("email").isNotNull()).select(
         node_id(F.col("partition"), F.col("offset")).alias("nid"),
         email_key(F.col("email")).alias("ek"),
         F.when(F.col("name").isNotNull() & F.col("zip").isNotNull(),
                F.concat(F.length("name").cast("string"), F.lit(":"), F.col("name"),
                         F.col("zip"))).alias("nk"))
+    # Written once: the parse of the records is not repeated by the later steps.
+    nodes.write.parquet(f"{work_dir}/nodes")
+    nodes = spark.read.parquet(f"{work_dir}/nodes")
     keys = (nodes.select("nid", F.lit(0).alias("kind"), F.col("ek").alias("k"))
             .unionByName(nodes.select("nid", F.lit(1).alias("kind"), F.col("nk").alias("k")))
             .where(F.col("k").isNotNull()))
@@ -100,6 +104,8 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     per_node = node_keys.groupBy("nid").agg(
         F.min(F.when(F.col("kind") == 0, F.col("kid"))).alias("ke"),
         F.min(F.when(F.col("kind") == 1, F.col("kid"))).alias("kn"))
+    per_node.write.parquet(f"{work_dir}/per_node")
+    per_node = spark.read.parquet(f"{work_dir}/per_node")
     edges = per_node.where(F.col("ke").isNotNull() & F.col("kn").isNotNull()).select(
         F.col("ke").alias("a"), F.col("kn").alias("b"))
     comp = star_components(edges, f"{work_dir}/components")

@@ -81,34 +81,51 @@ def encode_user_value(*columns: Column | str) -> Column:
 _END_MARK = "~strandline:end-of-text~"
 
 
-def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the text column as a VARIANT when it is exactly one strict JSON value.
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once per row.
+
+    Spark inlines column aliases when it pushes filters down, so an intermediate
+    result referenced several times would be recomputed at every reference. Binding
+    it as a lambda variable keeps it one evaluation wherever the expression goes.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a VARIANT when it is exactly one strict JSON value, else NULL.
 
     ``try_parse_json`` rejects single quotes and bare NaN but ignores text after the
     first value. Wrapping the text as ``[text,"<mark>"]`` and requiring a two-element
     array ending in the mark rejects trailing text too, because the mark cannot be
     reached unless the whole text was consumed as one value. Text containing the mark
-    is rejected. Each step is its own projection, so the text is parsed once.
+    is rejected. The text is parsed once.
     """
-    t = F.col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"' + _END_MARK + '"]')))
-    staged = df.withColumn("_sj_w", wrapped).withColumn(
-        "_sj_items", F.try_variant_get(F.col("_sj_w"), "$", "array<variant>"))
-    ok = ((F.instr(t, _END_MARK) == 0)
-          & (F.size("_sj_items") == 2)
-          & (F.try_variant_get(F.col("_sj_w"), "$[1]", "string") == F.lit(_END_MARK)))
-    return staged.withColumn(out, F.when(ok, F.element_at("_sj_items", 1))).drop(
-        "_sj_w", "_sj_items")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARK + '"]')))
+
+    def check(w):
+        def pick(items):
+            ok = ((F.size(items) == 2)
+                  & (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK)))
+            return F.when(ok, F.element_at(items, 1))
+        return let(F.try_variant_get(w, "$", "array<variant>"), pick)
+    return F.when(F.instr(text, _END_MARK) == 0, let(wrapped, check))
+
+
+def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the text column as strict JSON (``strict_json``)."""
+    return df.withColumn(out, strict_json(F.col(text)))
 
 
 def variant_kind(v: Column) -> Column:
     """The JSON type of a VARIANT: OBJECT, ARRAY, NULL for JSON null, or a scalar type."""
-    kind = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), F.lit("NULL"))
-            .when(kind.startswith("OBJECT"), F.lit("OBJECT"))
-            .when(kind.startswith("ARRAY"), F.lit("ARRAY"))
-            .otherwise(kind))
+    def kind_of(x):
+        kind = F.schema_of_variant(x)
+        return (F.when(x.isNull(), F.lit(None).cast("string"))
+                .when(F.is_variant_null(x), F.lit("NULL"))
+                .when(kind.startswith("OBJECT"), F.lit("OBJECT"))
+                .when(kind.startswith("ARRAY"), F.lit("ARRAY"))
+                .otherwise(kind))
+    return let(v, kind_of)
 
 
 def allow_duplicate_json_keys(spark) -> None:

@@ -1,7 +1,7 @@
 """Recorded API answers: classifying envelopes and unwrapping the first profile.
 
-The envelope is parsed once into a VARIANT, and every later test reads staged
-columns, so a body is never parsed twice for one decision.
+The envelope is parsed once into a VARIANT per answer, and every later test reads
+that one value, so a body is never parsed twice for one decision.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.json import variant_kind, with_strict_json
+from strandline.functions.json import let, strict_json, variant_kind
 from strandline.schemas import RESPONSE_SCHEMA
 
 # Envelope kinds, in the order the rules are tested.
@@ -21,40 +21,48 @@ def is_success_status(status: Column) -> Column:
     return status.between(200, 299)
 
 
-def with_results(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_env_json`` (strict VARIANT or NULL) and ``_env_results`` (the results array)."""
-    v = with_strict_json(df, body, "_env_json")
-    return v.withColumn("_env_results", F.when(
-        variant_kind(F.col("_env_json")) == "OBJECT",
-        F.try_variant_get(F.col("_env_json"), "$.results", "array<variant>")))
+def results_array(body: Column) -> Column:
+    """The ``results`` array (VARIANT elements) of a strict JSON object body, else NULL."""
+    def results_of(v):
+        return F.when(variant_kind(v) == "OBJECT",
+                      F.try_variant_get(v, "$.results", "array<variant>"))
+    return let(strict_json(body), results_of)
+
+
+def envelope_kind(status: Column, body: Column) -> Column:
+    """Why an answer can or cannot give a profile, as one of ``ENVELOPE_KINDS``.
+
+    The body is parsed once; each intermediate is bound once (``let``), so the
+    expression stays small wherever Spark moves it.
+    """
+    def classify(v):
+        def from_results(results):
+            return (F.when(results.isNull(), F.lit("no_results"))
+                    .when(F.size(results) == 0, F.lit("empty_results"))
+                    .when(variant_kind(F.element_at(results, 1)) != "OBJECT", F.lit("bad_first"))
+                    .otherwise(F.lit("ok")))
+        results = F.when(variant_kind(v) == "OBJECT",
+                         F.try_variant_get(v, "$.results", "array<variant>"))
+        return F.when(v.isNull(), F.lit("not_json")).otherwise(let(results, from_results))
+    return (F.when(status.isNull(), F.lit("no_response"))
+            .when(~is_success_status(status), F.lit("http_error"))
+            .otherwise(let(strict_json(body), classify)))
 
 
 def with_envelope_kind(df: DataFrame, status: str = "http_status", body: str = "body",
                        out: str = "kind") -> DataFrame:
-    """Add ``out``: why an answer can or cannot give a profile (``ENVELOPE_KINDS``)."""
-    r = with_results(df, body).withColumn(
-        "_env_first", variant_kind(F.element_at("_env_results", 1)))
-    s = F.col(status)
-    kind = (F.when(s.isNull(), F.lit("no_response"))
-            .when(~is_success_status(s), F.lit("http_error"))
-            .when(F.col("_env_json").isNull(), F.lit("not_json"))
-            .when(F.col("_env_results").isNull(), F.lit("no_results"))
-            .when(F.size("_env_results") == 0, F.lit("empty_results"))
-            .when(F.col("_env_first") != "OBJECT", F.lit("bad_first"))
-            .otherwise(F.lit("ok")))
-    return r.withColumn(out, kind).drop("_env_json", "_env_results", "_env_first")
+    """Add ``out``: the envelope kind of each answer."""
+    return df.withColumn(out, envelope_kind(F.col(status), F.col(body)))
 
 
 def usable_answers(df: DataFrame, status: str = "http_status", body: str = "body") -> DataFrame:
     """Keep answers that are 2xx JSON objects whose results start with an object."""
-    return (with_envelope_kind(df, status, body, "_env_kind")
-            .where(F.col("_env_kind") == "ok").drop("_env_kind"))
+    return df.where(envelope_kind(F.col(status), F.col(body)) == "ok")
 
 
 def with_result_count(df: DataFrame, body: str = "body", out: str = "result_count") -> DataFrame:
     """Add ``out``: the results array length of a strict JSON object body, else NULL."""
-    return (with_results(df, body).withColumn(out, F.size("_env_results"))
-            .drop("_env_json", "_env_results"))
+    return df.withColumn(out, F.size(results_array(F.col(body))))
 
 
 def first_result(body: Column) -> Column:

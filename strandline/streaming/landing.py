@@ -134,3 +134,19 @@ def land_batches(rows: DataFrame, output: str, checkpoint: str, mode: str = "rep
     if q.exception():
         raise q.exception()
     return reports
+
+
+def land_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, output: str,
+                     checkpoint: str, lineage: bool = False,
+                     max_offsets_per_trigger: int | None = None,
+                     min_partitions: int | None = None) -> list[tuple]:
+    """Land a live Kafka topic: earliest offsets, lost offsets skipped, drain then stop.
+
+    ``min_partitions`` splits large topic partitions over more read tasks;
+    ``max_offsets_per_trigger`` caps each micro-batch.
+    """
+    from strandline.sources.topic import kafka_stream
+    messages = kafka_stream(spark, bootstrap_servers, topic,
+                            max_offsets_per_trigger=max_offsets_per_trigger,
+                            min_partitions=min_partitions)
+    return land_files(user_rows(messages, lineage=lineage), output, checkpoint)

@@ -163,12 +163,24 @@ def foreign_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen")))
 
 
-def _synthetic_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (name, gender, email) a synthetic user can carry: names x surnames x 10-99."""
-    names = read_table(spark, tables_dir, "fallback_names")
-    surnames = vocabulary_array(read_table(spark, tables_dir, "fallback_surnames"),
-                                "surname_id", "surname")
-    people = (names.select("title", "first_name", "gender", F.explode(surnames).alias("_s"))
+def _fallback(spark: SparkSession, tables_dir: str):
+    from strandline.operators.synthetic import FallbackVocabulary
+    return FallbackVocabulary(*(read_table(spark, tables_dir, t) for t in (
+        "fallback_names", "fallback_surnames", "fallback_locations")))
+
+
+def _synthetic_people(spark: SparkSession, vocab) -> DataFrame:
+    """Every (name, gender, email) a synthetic user can carry: names x surnames x 10-99.
+
+    Built from the size-checked vocabulary arrays, so it is bounded by their limits.
+    """
+    def tagged(arr, gender):
+        return F.transform(arr, lambda x: F.struct(
+            F.lit(gender).alias("gender"), x.getField("title").alias("title"),
+            x.getField("first_name").alias("first_name")))
+    names = spark.range(1).select(F.inline(F.concat(*[
+        tagged(arr, g) for g, arr in vocab.names_by_gender.items()])))
+    people = (names.select("title", "first_name", "gender", F.explode(vocab.surnames).alias("_s"))
               .withColumn("surname", F.col("_s.surname")))
     return people.select(
         F.concat("title", F.lit(". "), "first_name", F.lit(" "), "surname").alias("name"),
@@ -180,9 +192,9 @@ def _synthetic_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).distinct().withColumn("_person", F.lit(True))
 
 
-def _synthetic_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _synthetic_places(spark: SparkSession, vocab) -> DataFrame:
     """Every (address, city, nation, zip, latitude, longitude) of a synthetic user."""
-    locations = read_table(spark, tables_dir, "fallback_locations")
+    locations = spark.range(1).select(F.inline(vocab.locations))
     return locations.select(
         F.explode(F.transform(F.sequence(F.lit(1), F.lit(999)),
                               lambda n: F.concat(n.cast("string"), F.lit(", "), F.col("street"))))
@@ -197,13 +209,15 @@ def _synthetic_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 def synthetic_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark landed records that match the fallback vocabularies exactly.
 
-    The vocabularies are expanded into every value a synthetic user can carry (a
-    few thousand rows, bounded by the vocabulary sizes), so each record needs two
-    broadcast equality joins and no shuffle. Keys are unique, so no record repeats.
+    The size-checked vocabularies are expanded into every value a synthetic user
+    can carry (names x surnames x 90 and locations x 999 rows, bounded by the
+    vocabulary limits), so each record needs two broadcast equality joins and no
+    shuffle. Keys are unique, so no record repeats.
     """
     r = landed_records(spark, tables_dir).select("partition", "offset", *USER_COLUMNS)
-    people = _synthetic_people(spark, tables_dir)
-    places = _synthetic_places(spark, tables_dir)
+    vocab = _fallback(spark, tables_dir)
+    people = _synthetic_people(spark, vocab)
+    places = _synthetic_places(spark, vocab)
     j = (r.join(F.broadcast(people), ["name", "gender", "email"], "left")
          .join(F.broadcast(places), ["address", "city", "nation", "zip", "latitude", "longitude"],
                "left"))

@@ -85,7 +85,7 @@ def let(value: Column, body) -> Column:
     """``body(v)`` with ``v`` bound to ``value``, which is evaluated once per row.
 
     Spark inlines column aliases when it pushes filters down, so an intermediate
-    result referenced several times would be recomputed at every reference. Binding
+    result used several times would be recomputed at every use. Binding
     it as a lambda variable keeps it one evaluation wherever the expression goes.
     """
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -32,7 +32,9 @@ def _topic(spark, folder, waves):
 def test_file_sink_drain_rerun_and_new_input(spark, scratch):
     topic, out, ckpt = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt"
     _topic(spark, topic, [50, 50])
-    rows = lambda: S.user_rows(file_topic_stream(spark, topic, max_files_per_trigger=1))
+
+    def rows():
+        return S.user_rows(file_topic_stream(spark, topic, max_files_per_trigger=1))
     reports = S.land_files(rows(), out, ckpt)
     assert [r[1] for r in reports] == [50, 50] and [r[0] for r in reports] == [0, 1]
     assert read_landed_users(spark, out).count() == 100
@@ -72,7 +74,9 @@ class _Crash:
 def test_crash_and_replay(spark, scratch, mode, expected):
     topic, out, ckpt = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt"
     _topic(spark, topic, [50, 50])
-    rows = lambda: S.user_rows(file_topic_stream(spark, topic, max_files_per_trigger=1))
+
+    def rows():
+        return S.user_rows(file_topic_stream(spark, topic, max_files_per_trigger=1))
     with pytest.raises(Exception, match="simulated crash"):
         S.land_batches(rows(), out, ckpt, mode=mode, after_write=_Crash())
     S.land_batches(rows(), out, ckpt, mode=mode)

@@ -19,6 +19,7 @@ CASES = [
     (b'{"latitude":NaN}', {"latitude": float("nan")}, False),
     (b'{"latitude":"NaN"}', {"latitude": float("nan")}, False),
     (b'{"name":"a","name":"b"}', {"name": "b"}, False),
+    (b'{"name":{"f":1},"zip":7}', {"name": '{"f":1}', "zip": "7"}, False),
     (b"{'name':'a'}", {"name": "a"}, False),
     (b'{"name":"a"} junk', {"name": "a"}, False),
     (b'{"NAME":"a"}', {}, False),

@@ -266,3 +266,20 @@ def linked_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strandline.operators.identity import link_records
     from strandline.session import new_run_folder
     return link_records(landed_records(spark, tables_dir), new_run_folder(spark, "identities"))
+
+
+SCHEMA_DRIFT_KEYS_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", timestamp, try(decode(value)) AS s
+  FROM topic_messages WHERE topic = 'user_profiles'
+), o AS (
+  SELECT * FROM m WHERE s IS NOT NULL AND coalesce(json_valid(s), false)
+    AND json_type(s::JSON) = 'OBJECT'
+), k AS (
+  SELECT DISTINCT "partition", "offset", timestamp, unnest(json_keys(s::JSON)) AS key_name FROM o
+)
+SELECT key_name, count(*) AS messages, min(timestamp) AS first_seen FROM k
+WHERE key_name NOT IN ('name', 'gender', 'address', 'city', 'nation', 'zip', 'latitude',
+                       'longitude', 'email')
+GROUP BY key_name
+"""

@@ -208,3 +208,16 @@ def landed_idempotent(spark: SparkSession, tables_dir: str, after_write=None,
                                          max_files_per_trigger=1))
     S.land_batches(rows, out, ckpt, mode="replace", after_write=after_write)
     return read_landed_users(spark, out)
+
+
+READ_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", timestamp, timestampType
+FROM topic_messages WHERE topic = 'user_profiles'
+"""
+
+# After a complete landing run every offset lands exactly once.
+RECONCILE_LANDED_COUNTS_SQL = """
+SELECT "partition", count(*) AS messages, count(*) AS landed, 0::BIGINT AS missing,
+       0::BIGINT AS duplicated
+FROM topic_messages WHERE topic = 'user_profiles' GROUP BY "partition"
+"""

@@ -17,7 +17,6 @@ from strandline.functions.lenient import lenient_double
 from strandline.functions.pseudonym import md5_decimal
 from strandline.functions.text import email_domain, email_key
 from strandline.operators.landed import record_key_columns
-from strandline.operators.vocabulary import vocabulary_array
 from strandline.plans.messages import landed_records, topic_messages
 from strandline.schemas import USER_COLUMNS
 from strandline.sources.tables import read_table

@@ -28,7 +28,8 @@ LINEAGE_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in LIN
                               + USER_SCHEMA.fields)
 
 
-def _run(spark: SparkSession, job: str) -> tuple[str, str]:
+def run_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    """New output and checkpoint folders for one run of ``job``."""
     root = new_run_folder(spark, job)
     return f"{root}/out", f"{root}/checkpoint"
 
@@ -50,14 +51,14 @@ def land_topic_folder(spark: SparkSession, sources, output: str, checkpoint: str
 
 def landed_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Land the topic with a fresh checkpoint and read the output folder back."""
-    out, ckpt = _run(spark, "land")
+    out, ckpt = run_folders(spark, "land")
     land_topic_folder(spark, topic_path(tables_dir), out, ckpt, topic)
     return read_landed_users(spark, out)
 
 
 def landing_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch of a fresh landing run: rows written, path and UTC time."""
-    out, ckpt = _run(spark, "land")
+    out, ckpt = run_folders(spark, "land")
     reports = land_topic_folder(spark, topic_path(tables_dir), out, ckpt)
     return reports_frame(spark, reports)
 
@@ -70,7 +71,7 @@ def landed_users_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_with_lineage(spark: SparkSession, tables_dir: str,
                         topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Landed rows carrying topic, partition, offset and timestamp of their message."""
-    out, ckpt = _run(spark, "land-lineage")
+    out, ckpt = run_folders(spark, "land-lineage")
     land_topic_folder(spark, topic_path(tables_dir), out, ckpt, topic, lineage=True)
     return read_ndjson(spark, out, LINEAGE_SCHEMA)
 
@@ -82,7 +83,7 @@ def utc_date(ts) -> F.Column:
 
 def landed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing split into one folder per UTC date of the message timestamp."""
-    out, ckpt = _run(spark, "land-by-day")
+    out, ckpt = run_folders(spark, "land-by-day")
     rows = parse_messages(file_topic_stream(spark, topic_path(tables_dir)), keep=("timestamp",))
     rows = rows.select(utc_date(F.col("timestamp")).alias("ingest_date"), *USER_COLUMNS)
     S.land_files(rows, out, ckpt, partition_by=("ingest_date",))
@@ -175,7 +176,7 @@ def compact_folder(spark: SparkSession, source: str, target: str,
 def compacted_landing(spark: SparkSession, tables_dir: str,
                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Land the topic, compact its output into a new folder, read the new folder."""
-    out, ckpt = _run(spark, "land")
+    out, ckpt = run_folders(spark, "land")
     land_topic_folder(spark, topic_path(tables_dir), out, ckpt)
     data = compact_folder(spark, out, new_run_folder(spark, "compacted"), target_bytes)
     return read_landed_users(spark, data)
@@ -184,7 +185,7 @@ def compacted_landing(spark: SparkSession, tables_dir: str,
 def landed_continuously(spark: SparkSession, tables_dir: str, interval: str = "5 seconds",
                         sources=None) -> DataFrame:
     """Landing on a processing-time trigger, stopped once it has caught up."""
-    out, ckpt = _run(spark, "land-continuous")
+    out, ckpt = run_folders(spark, "land-continuous")
     rows = S.user_rows(file_topic_stream(spark, sources or topic_path(tables_dir)))
     q = S.start_file_landing(rows, out, ckpt, trigger=interval)
     q.processAllAvailable()
@@ -194,7 +195,7 @@ def landed_continuously(spark: SparkSession, tables_dir: str, interval: str = "5
 
 def landed_at_least_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each micro-batch appended as a plain write (a replayed batch lands twice)."""
-    out, ckpt = _run(spark, "land-append")
+    out, ckpt = run_folders(spark, "land-append")
     rows = S.user_rows(file_topic_stream(spark, topic_path(tables_dir)))
     S.land_batches(rows, out, ckpt, mode="append")
     return read_landed_users(spark, out)
@@ -203,7 +204,7 @@ def landed_at_least_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_idempotent(spark: SparkSession, tables_dir: str, after_write=None,
                       sources=None, run: tuple[str, str] | None = None) -> DataFrame:
     """Each micro-batch replaces its own batch-id folder, so replays land once."""
-    out, ckpt = run or _run(spark, "land-replace")
+    out, ckpt = run or run_folders(spark, "land-replace")
     rows = S.user_rows(file_topic_stream(spark, sources or topic_path(tables_dir),
                                          max_files_per_trigger=1))
     S.land_batches(rows, out, ckpt, mode="replace", after_write=after_write)

@@ -94,3 +94,16 @@ def test_replace_mode_refuses_a_new_checkpoint(spark, scratch):
 def test_message_schema_is_kafka_shaped():
     assert [f.name for f in MESSAGE_SCHEMA] == ["key", "value", "topic", "partition", "offset",
                                                 "timestamp", "timestampType"]
+
+
+def test_landed_output_equals_parsed_records(spark, small_dir):
+    import collections
+    import math
+    from strandline.plans import landing, messages
+
+    def multiset(rows):
+        return collections.Counter(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v
+                                         for v in r) for r in rows)
+    want = multiset(messages.landed_records(spark, small_dir).select(*USER_COLUMNS).collect())
+    for job in (landing.landed_topic, landing.landed_with_lineage, landing.landed_by_day):
+        assert multiset(job(spark, small_dir).select(*USER_COLUMNS).collect()) == want

@@ -75,3 +75,28 @@ def file_topic_batch(spark: SparkSession, paths: str | Iterable[str],
     """Read recorded messages as a batch DataFrame, one topic or all."""
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(*_as_list(paths))
     return df if topic is None else df.where(F.col("topic") == topic)
+
+
+def kafka_range_options(bootstrap_servers: str, topic: str,
+                        ranges: dict[int, tuple[int, int]]) -> dict[str, str]:
+    """Reader options for the messages of ``topic`` in ``[start, end)`` per partition."""
+    import json
+    parts = sorted(ranges)
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "assign": json.dumps({topic: parts}),
+        "startingOffsets": json.dumps({topic: {str(p): ranges[p][0] for p in parts}}),
+        "endingOffsets": json.dumps({topic: {str(p): ranges[p][1] for p in parts}}),
+        "failOnDataLoss": "false",
+    }
+
+
+def kafka_offset_range(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       ranges: dict[int, tuple[int, int]]) -> DataFrame:
+    """A batch read of offset ranges of a live topic, for backfills.
+
+    Only the assigned partitions are read, each from its inclusive start to its
+    exclusive end; offsets lost to retention are skipped.
+    """
+    return (spark.read.format("kafka")
+            .options(**kafka_range_options(bootstrap_servers, topic, ranges)).load())

@@ -24,3 +24,13 @@ def test_recorded_messages_continue_offsets(spark, scratch):
     assert len(rows) == 60
     keys = [(r.partition, r.offset) for r in rows]
     assert len(set(keys)) == 60 and all(r.key is None and r.topic == "t" for r in rows)
+
+
+def test_kafka_range_options():
+    import json
+    from strandline.sources.topic import kafka_range_options
+    opts = kafka_range_options("b:9092", "user_profiles", {3: (500, 900), 0: (100, 400)})
+    assert json.loads(opts["assign"]) == {"user_profiles": [0, 3]}
+    assert json.loads(opts["startingOffsets"]) == {"user_profiles": {"0": 100, "3": 500}}
+    assert json.loads(opts["endingOffsets"]) == {"user_profiles": {"0": 400, "3": 900}}
+    assert opts["failOnDataLoss"] == "false"

@@ -32,3 +32,15 @@ def test_pseudonym_is_generated_code(spark, small_dir):
     df = profiles.profile_postcode_pseudonyms(spark, small_dir).where(F.col("zip").isNotNull())
     assert "WholeStageCodegen" in df._jdf.queryExecution().executedPlan().toString() or \
         "*(" in _plan(df)
+
+
+def test_log_reports_window_within_blocks(spark, small_dir):
+    from strandline.plans import topic_reports
+    for df in (topic_reports.late_arrivals(spark, small_dir),
+               topic_reports.offset_holes(spark, small_dir)):
+        windows = [line for line in _plan(df).splitlines() if "Window [" in line]
+        assert windows
+        for line in windows:
+            # A row-level window is partitioned by block; only the block summaries,
+            # one row per block, are windowed by partition.
+            assert "_block" in line

@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from strandline.operators.landed import LINEAGE, parse_messages
 from strandline.schemas import TIMESTAMP_FORMAT, USER_COLUMNS
@@ -69,6 +69,12 @@ def land_files(rows: DataFrame, output: str, checkpoint: str,
     return batch_listener(rows.sparkSession).wait_for(q)
 
 
+def missing_path(exc: AnalysisException) -> bool:
+    """True when a read failed only because the folder does not exist (or is empty)."""
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 def claim_output(spark: SparkSession, output: str, checkpoint: str, new: bool = False) -> None:
     """Tie ``output`` to one checkpoint: refuse to pair it with any other.
 
@@ -80,8 +86,9 @@ def claim_output(spark: SparkSession, output: str, checkpoint: str, new: bool =
     if not new:
         try:
             owner = spark.read.json(marker).first()
-        except AnalysisException:
-            owner = None
+        except AnalysisException as exc:
+            if not missing_path(exc):
+                raise
     if owner is None:
         spark.createDataFrame([(checkpoint,)], "checkpoint STRING").write.mode(
             "overwrite").json(marker)

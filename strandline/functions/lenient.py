@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strandline.functions.text import strip_space
+
 # The number forms accepted: optional sign, ASCII digits with single underscores
 # between them, an optional fraction and exponent, or inf, infinity and nan in any
-# case. Surrounding white space is allowed.
+# case. Surrounding white space is removed first.
 NUMBER_PATTERN = (
-    r"(?i)^\s*[+-]?((\d+(_\d+)*(\.(\d+(_\d+)*)?)?|\.\d+(_\d+)*)(e[+-]?\d+(_\d+)*)?"
-    r"|inf(inity)?|nan)\s*$"
+    r"(?i)^[+-]?((\d+(_\d+)*(\.(\d+(_\d+)*)?)?|\.\d+(_\d+)*)(e[+-]?\d+(_\d+)*)?"
+    r"|inf(inity)?|nan)$"
 )
 
 
@@ -21,6 +23,7 @@ def lenient_double(text: Column) -> Column:
     underscores and a signed ``nan``, so the text is checked against
     ``NUMBER_PATTERN`` first and then cleaned. There is no range check.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$|_", ""),
+    text = strip_space(text)
+    cleaned = F.regexp_replace(F.replace(text, F.lit("_"), F.lit("")),
                                r"(?i)^[+-](nan)$", "$1")
     return F.when(text.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # 2**64 = 18 * 10**18 + 446744073709551616: splitting the high half this way keeps
@@ -54,14 +54,15 @@ def hmac_sha256_hex(value: Column, secret: str) -> Column:
     """Lower-case hex HMAC-SHA256 of a text column's UTF-8 bytes under ``secret``.
 
     Built from two SHA-256 calls on JVM-side binaries (RFC 2104), so it stays inside
-    code generation. Only the padded key digests enter the plan; the secret itself
-    never does.
+    code generation. The padded keys are read from a one-row table, so neither they nor
+    the secret appear in a plan, an explanation or an event log.
     """
     key = secret.encode("utf-8")
     if len(key) > 64:
         key = hashlib.sha256(key).digest()
     key = key.ljust(64, b"\0")
-    inner_pad = bytes(b ^ 0x36 for b in key)
-    outer_pad = bytes(b ^ 0x5C for b in key)
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), value.cast("binary")), 256))
-    return F.sha2(F.concat(F.lit(outer_pad), inner), 256)
+    pads = SparkSession.active().createDataFrame(
+        [(bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key))], "inner BINARY, outer BINARY")
+    inner_pad, outer_pad = pads.select("inner").scalar(), pads.select("outer").scalar()
+    inner = F.unhex(F.sha2(F.concat(inner_pad, value.cast("binary")), 256))
+    return F.sha2(F.concat(outer_pad, inner), 256)

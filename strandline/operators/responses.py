@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.json import let, strict_json, variant_kind
+from strandline.functions.json import allow_duplicate_json_keys, let, strict_json, variant_kind
 from strandline.schemas import RESPONSE_SCHEMA
 
 # Envelope kinds, in the order the rules are tested.
@@ -52,16 +52,19 @@ def envelope_kind(status: Column, body: Column) -> Column:
 def with_envelope_kind(df: DataFrame, status: str = "http_status", body: str = "body",
                        out: str = "kind") -> DataFrame:
     """Add ``out``: the envelope kind of each answer."""
+    allow_duplicate_json_keys(df.sparkSession)
     return df.withColumn(out, envelope_kind(F.col(status), F.col(body)))
 
 
 def usable_answers(df: DataFrame, status: str = "http_status", body: str = "body") -> DataFrame:
     """Keep answers that are 2xx JSON objects whose results start with an object."""
+    allow_duplicate_json_keys(df.sparkSession)
     return df.where(envelope_kind(F.col(status), F.col(body)) == "ok")
 
 
 def with_result_count(df: DataFrame, body: str = "body", out: str = "result_count") -> DataFrame:
     """Add ``out``: the results array length of a strict JSON object body, else NULL."""
+    allow_duplicate_json_keys(df.sparkSession)
     return df.withColumn(out, F.size(results_array(F.col(body))))
 
 

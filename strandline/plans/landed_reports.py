@@ -7,6 +7,8 @@ messages) is collapsed in every map task and never lands whole in one reducer.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,11 +39,11 @@ HLL_LG_K = 14
 def zip_sketches_per_nation(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per nation, a mergeable HLL sketch of zips and the exact record count.
 
-    Sketches of separate runs combine with ``merge_zip_sketches``, so new data never
+    A sketch ignores empty text, so zips enter with a prefix. Sketches of separate runs combine with ``merge_zip_sketches``, so new data never
     needs a rescan of old data.
     """
     return records.groupBy("nation").agg(
-        F.hll_sketch_agg("zip", lg_k).alias("zip_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("zip:"), "zip"), lg_k).alias("zip_sketch"),
         F.count(F.lit(1)).alias("records"))
 
 
@@ -238,21 +240,28 @@ def recovered_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.join(candidates, "zip").select("zip", "postcode", "records")
 
 
-# Sketch settings for heavy hitters: at most 200 items reported out of 10,000 tracked.
-# The frequent-items error is about 3.5 / 10,000 of the total (0.035%), inside the
-# 0.1% allowed; items are kept from 0.95% up, which reports every item of at least
-# 1% and none under 0.9%.
-HEAVY_TRACKED = 10000
-HEAVY_REPORTED = 200
-HEAVY_CUTOFF = 0.0095
+# The frequent-items sketch miscounts by about 3.5 / tracked of the total. Tracking
+# 100 / share items keeps that within 3.5% of the share asked for; addresses are kept from
+# 95% of it, which reports every one that reaches the share and none far below.
+HEAVY_MARGIN = 0.95
+MOST_TRACKED = 1_000_000  # items that Spark's sketch can track
+
+
+def heavy_sketch_sizes(share: float) -> tuple[int, int]:
+    """``(reported, tracked)``: sketch sizes that lose no address of at least ``share``."""
+    tracked = math.ceil(100 / share)
+    if not 0 < share <= 1 or tracked > MOST_TRACKED:
+        raise ValueError(f"share must lie between {100 / MOST_TRACKED} and 1, not {share}")
+    return math.ceil(1.2 / share), tracked
 
 
 def heavy_email_senders(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """E-mail addresses sending at least ``share`` of landed records, in one pass."""
-    cutoff = HEAVY_CUTOFF * (share / 0.01)
+    cutoff = HEAVY_MARGIN * share
+    reported, tracked = heavy_sketch_sizes(share)
     r = landed_records(spark, tables_dir).select(email_key(F.col("email")).alias("k"))
     s = r.agg(F.count(F.lit(1)).alias("total"),
-              F.expr(f"approx_top_k(k, {HEAVY_REPORTED}, {HEAVY_TRACKED})").alias("top"))
+              F.expr(f"approx_top_k(k, {reported}, {tracked})").alias("top"))
     items = s.select("total", F.explode("top").alias("t"))
     return (items.where(F.col("t.item").isNotNull()
                         & (F.col("t.count") >= F.col("total") * cutoff))

@@ -141,7 +141,8 @@ def backfilled_range(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_
     not involved. Offsets absent from the log are simply not there.
     """
     folder = folder or new_run_folder(spark, "backfill")
-    rows = backfill_rows(topic_messages(spark, tables_dir, topic), ranges or DEFAULT_BACKFILL)
+    rows = backfill_rows(topic_messages(spark, tables_dir, topic),
+                         DEFAULT_BACKFILL if ranges is None else ranges)
     append_ndjson(rows, folder)
     schema = T.StructType([T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType())] + USER_SCHEMA.fields)
@@ -193,14 +194,6 @@ def landed_continuously(spark: SparkSession, tables_dir: str, interval: str = "5
     return read_landed_users(spark, out)
 
 
-def landed_at_least_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each micro-batch appended as a plain write (a replayed batch lands twice)."""
-    out, ckpt = run_folders(spark, "land-append")
-    rows = S.user_rows(file_topic_stream(spark, topic_path(tables_dir)))
-    S.land_batches(rows, out, ckpt, mode="append")
-    return read_landed_users(spark, out)
-
-
 def landed_idempotent(spark: SparkSession, tables_dir: str, after_write=None,
                       sources=None, run: tuple[str, str] | None = None) -> DataFrame:
     """Each micro-batch replaces its own batch-id folder, so replays land once."""

@@ -38,11 +38,9 @@ def requests_fetch(session, url: str, timeout_s: float) -> tuple:
     return resp.status_code, resp.text
 
 
-def _new_session():
-    try:
-        import requests
-    except ImportError:
-        return None
+def requests_session():
+    """A session of the ``requests`` library; without that package the job fails."""
+    import requests
     return requests.Session()
 
 
@@ -88,13 +86,15 @@ def fetch_with_retries(session, url: str, fetch: Fetch, max_attempts: int = DEFA
 
 def fetch_answers(requests_df: DataFrame, fetch: Fetch = requests_fetch,
                   pause_s: float = PAUSE_S,
-                  session_factory: Callable[[], object] = _new_session) -> DataFrame:
+                  session_factory: Callable[[], object] | None = None) -> DataFrame:
     """One row per request (``request_id, url``, optional ``max_attempts, timeout_s``).
 
     Returns ``FETCH_SCHEMA``: the winning status and body, attempts made, the last
     error and the outcome (``fetched``, ``fallback`` or ``invalid``).
     """
     cols = set(requests_df.columns)
+    if session_factory is None:  # only the default fetch needs the package's session
+        session_factory = requests_session if fetch is requests_fetch else lambda: None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = session_factory()

@@ -27,6 +27,16 @@ def read_ndjson(spark: SparkSession, path: str, schema: T.StructType = USER_SCHE
     return df.select(*schema.fieldNames())
 
 
+def ndjson_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of an NDJSON folder; none when it does not exist."""
+    try:
+        return spark.read.schema(USER_SCHEMA).json(path).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return []
+
+
 def read_landed_users(spark: SparkSession, path: str) -> DataFrame:
     """The nine-column user records of a landed folder."""
     return read_ndjson(spark, path, USER_SCHEMA)

@@ -44,8 +44,13 @@ def _trigger(writer, trigger: str | None):
 def start_file_landing(rows: DataFrame, output: str, checkpoint: str,
                        trigger: str | None = None, partition_by: tuple[str, ...] = (),
                        query_name: str | None = None):
-    """Start a streaming NDJSON file sink with per-batch row counts; return the query."""
+    """Start a streaming NDJSON file sink with per-batch row counts; return the query.
+
+    The sink skips batch ids that its folder already has, so a folder belongs to the
+    checkpoint that first landed in it and another one is refused.
+    """
     spark = rows.sparkSession
+    claim_output(spark, output, checkpoint)
     listener = batch_listener(spark)
     w = (observe_rows(rows).writeStream.format("json").outputMode("append")
          .option("checkpointLocation", checkpoint)
@@ -79,7 +84,7 @@ def claim_output(spark: SparkSession, output: str, checkpoint: str, new: bool =
     """Tie ``output`` to one checkpoint: refuse to pair it with any other.
 
     Batch ids restart at 0 with a new checkpoint, so writing by batch id into a
-    folder that another checkpoint filled would replace its rows.
+    folder that another checkpoint filled would replace its rows or skip the new ones.
     """
     marker = f"{output}/_checkpoint"
     owner = None

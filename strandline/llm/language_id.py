@@ -46,10 +46,12 @@ def train_dictionaries(docs: DataFrame, examples: int = 400, excerpt: int = 400,
         F.col(lang_column).alias("lang"), F.col(text_column).alias("text"),
         F.xxhash64(F.lit("excerpt"), F.col(id_column)).alias("draw"),
     ).where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = labelled.groupBy("lang").count()
-    chance = counts.select("lang", (F.lit(float(examples)) / F.col("count")).alias("chance"))
-    drawn = (labelled.join(chance, "lang")
-             .where(F.pmod("draw", F.lit(1_000_003)) < F.col("chance") * 1_000_003)
+    counts = labelled.groupBy("lang").count().collect()  # a row per language
+    # The chances are part of the filter, so no text moves before it is drawn.
+    drawn = F.lit(False)
+    for lang, n in counts:
+        drawn |= (F.col("lang") == lang) & (F.pmod("draw", F.lit(1_000_003)) < examples / n * 1_000_003)
+    drawn = (labelled.where(drawn)
              .select("lang", "draw", F.substring(
                  "text", F.pmod("draw", F.greatest(F.length("text") - excerpt, F.lit(0)) + 1)
                  .cast("int") + 1, F.lit(excerpt)).alias("text")))

@@ -94,8 +94,13 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     # Written once: the parse of the records is not repeated by the later steps.
     nodes.write.parquet(f"{work_dir}/nodes")
     nodes = spark.read.parquet(f"{work_dir}/nodes")
-    keys = (nodes.select("nid", F.lit(0).alias("kind"), F.col("ek").alias("k"))
-            .unionByName(nodes.select("nid", F.lit(1).alias("kind"), F.col("nk").alias("k")))
+    # Records with the same two keys are one node, the smallest of them, so a prolific
+    # sender is reduced to a row per task before anything is joined.
+    linkable = nodes.where(F.col("ek").isNotNull() | F.col("nk").isNotNull())
+    linkable.groupBy("ek", "nk").agg(F.min("nid").alias("nid")).write.parquet(f"{work_dir}/pairs")
+    pairs = spark.read.parquet(f"{work_dir}/pairs")
+    keys = (pairs.select("nid", F.lit(0).alias("kind"), F.col("ek").alias("k"))
+            .unionByName(pairs.select("nid", F.lit(1).alias("kind"), F.col("nk").alias("k")))
             .where(F.col("k").isNotNull()))
     # Each key is named after its smallest record: kid = 2 * nid + kind.
     key_ids = keys.groupBy("kind", "k").agg(
@@ -115,8 +120,9 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
                          "kn", "left")
     root_kid = F.least(F.coalesce("re", "ke"), F.coalesce("rn", "kn"))
     keyed = with_n.select("nid", F.shiftright(root_kid, 1).alias("root"))
-    everyone = nodes.select("nid").join(keyed, "nid", "left").select(
-        "nid", F.coalesce("root", "nid").alias("root"))
+    roots = pairs.join(keyed, "nid").select(F.col("ek").alias("_ek"), F.col("nk").alias("_nk"), "root")
+    same = F.col("ek").eqNullSafe(F.col("_ek")) & F.col("nk").eqNullSafe(F.col("_nk"))
+    everyone = nodes.join(roots, same, "left").select("nid", F.coalesce("root", "nid").alias("root"))
     mask = (1 << OFFSET_BITS) - 1
     return everyone.select(
         F.shiftright("nid", OFFSET_BITS).cast("int").alias("partition"),

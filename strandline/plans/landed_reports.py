@@ -110,14 +110,16 @@ def distinct_records_with_copies(spark: SparkSession, tables_dir: str) -> DataFr
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads held by more than one message, byte for byte, and where they repeat."""
-    m = topic_messages(spark, tables_dir).where(F.length("value") > 0)
-    g = m.groupBy("value").agg(
+    # Digests stand for the payloads, which never leave the scan.
+    m = topic_messages(spark, tables_dir).where(F.length("value") > 0).select(
+        F.sha2("value", 256).alias("payload"), F.md5("value").alias("value_md5"), "partition", "timestamp")
+    g = m.groupBy("payload", "value_md5").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"))
     return g.where(F.col("messages") > 1).select(
-        F.md5("value").alias("value_md5"), "messages", "partitions",
+        "value_md5", "messages", "partitions",
         "first_timestamp", "last_timestamp")
 
 

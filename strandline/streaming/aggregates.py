@@ -65,6 +65,8 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     """Each distinct nine-column record once (NULL = NULL, NaN = NaN), across batches.
 
     The set of records seen is checkpointed streaming state, so restarts never write
-    a record twice.
+    a record twice. The state keeps a digest per record, not its text.
     """
-    return rows.select(*record_key_columns()).dropDuplicates(list(USER_COLUMNS))
+    records = rows.select(*record_key_columns())
+    digest = F.sha2(F.to_json(F.struct(*USER_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    return records.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")

@@ -129,3 +129,26 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
         (F.col("nid").bitwiseAND(F.lit(mask))).alias("offset"),
         F.shiftright("root", OFFSET_BITS).cast("int").alias("root_partition"),
         (F.col("root").bitwiseAND(F.lit(mask))).alias("root_offset"))
+
+
+def unify_records(records: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per person: the latest known values of the records that ``links`` joins.
+
+    ``links`` is the result of ``link_records``. Name, gender and e-mail each come from the
+    latest record that has one; the parts of a place come together from the latest record
+    with an address. Partial aggregation reduces a person with many records in every task.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+
+    def latest(value: str | F.Column, known: str) -> F.Column:
+        return F.max_by(value, F.when(F.col(known).isNotNull(), order))
+
+    place = ["address", "city", "nation", "zip", "latitude", "longitude"]
+    people = records.join(links, ["partition", "offset"]).groupBy("root_partition", "root_offset").agg(
+        *(latest(c, c).alias(c) for c in ("name", "gender", "email")),
+        latest(F.struct(*place), "address").alias("_place"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("records"))
+    return people.select("root_partition", "root_offset", "name", "gender",
+                         *(F.col("_place")[c].alias(c) for c in place), "email", "first_seen", "last_seen",
+                         "records")

@@ -278,6 +278,14 @@ def linked_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_records(landed_records(spark, tables_dir), new_run_folder(spark, "identities"))
 
 
+def unified_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per person, from all records linked to them."""
+    from strandline.operators.identity import link_records, unify_records
+    from strandline.session import new_run_folder
+    records = landed_records(spark, tables_dir)
+    return unify_records(records, link_records(records, new_run_folder(spark, "people")))
+
+
 SCHEMA_DRIFT_KEYS_SQL = """
 WITH m AS (
   SELECT "partition", "offset", timestamp, try(decode(value)) AS s

@@ -14,6 +14,7 @@ of both texts. Verified pairs are joined into classes by connected components.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -31,6 +32,7 @@ KMER = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 PICKS = 2
+_WORDS = re.compile(r"\w+").findall
 # Odd multipliers of the hash functions, one per sketch.
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -50,8 +52,12 @@ _CODES = WordCodes()
 
 
 def words_of(text: str | None) -> list[str]:
-    """The lower-case words of a text; none for a null text."""
-    return (text or "").lower().split()
+    """The lower-case words of a text without punctuation; none for a null text.
+
+    A text of punctuation alone is taken by its runs of signs.
+    """
+    text = (text or "").lower()
+    return _WORDS(text) or text.split()
 
 
 def word_codes(words: list[str]) -> np.ndarray:
@@ -208,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     ``class_id`` is the smallest id of the near-duplicates that the row belongs to, its own
     when it has none; the row with that id is kept. Words are compared in lower case and
-    without regard to spacing. Texts under five words are near-duplicates only when their
+    without regard to spacing and punctuation. Texts under five words are near-duplicates only when their
     words are equal, as null and empty texts are. Ids are non-negative and rows that repeat
     an id are expected to repeat its text. Other columns are ignored; an empty table gives
     no rows.

@@ -108,3 +108,8 @@ def test_occurrences_and_order_count():
     back = np.concatenate([om.word_codes(prose(random.Random(1), 50)), om.word_codes(prose(random.Random(2), 50))])
     swapped = np.concatenate([back[50:], back[:50]])
     assert om.most_shared(back, swapped) > 0.9 > 0.6 > om.aligned_similarity(back, swapped)
+
+
+def test_words_ignore_punctuation_unless_alone():
+    assert om.words_of("A b, (C)... d-e\n") == ["a", "b", "c", "d", "e"]
+    assert om.words_of("*** !!") == ["***", "!!"] and om.words_of(None) == []

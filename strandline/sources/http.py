@@ -1,41 +1,63 @@
 """Fetching JSON answers from an HTTP endpoint, one request row at a time.
 
 The call itself is I/O, so it runs in Python inside ``mapInPandas``: each task
-opens one HTTP session for its partition and works through its requests, at most
-``max_attempts`` attempts each with a fixed pause between them. An attempt fails on
-any error: no answer, a status outside 200-299, a body that is not a JSON object
-with a non-empty ``results`` array starting with an object. Everything after the
-fetch (unwrapping, normalising, falling back) is Spark expressions.
+opens one HTTP session for its partition and works on ``concurrency`` requests at a
+time, at most ``max_attempts`` attempts each with a fixed pause between them. An
+attempt fails on any error: no answer, a status outside 200-299, a body that is not a
+JSON object with a non-empty ``results`` array starting with an object. Everything after
+the fetch (unwrapping, normalising, falling back) is Spark expressions.
 
 Spark may run a task again, and each action re-runs the plan, so write the fetched
 answers out once (``fetch_to``) before using them more than once. The load on the
-endpoint is bounded by the number of partitions fetching at the same time.
+endpoint is bounded by the tasks that fetch at the same time, times ``concurrency``.
+
+Recorded traffic can stand in for the endpoint (``with_recordings``): the same loop then
+makes its calls to each request's recorded exchanges.
 """
 
 from __future__ import annotations
 
+import gzip
 import json
 import time
+import zlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from email.message import Message
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DEFAULT_ATTEMPTS = 3
 DEFAULT_TIMEOUT_S = 10
 PAUSE_S = 1.0
+CONCURRENCY = 64
+REDIRECTS = (301, 302, 303, 307, 308)
 
 FETCH_SCHEMA = ("request_id LONG, status INT, body STRING, attempts INT, error STRING, "
-                "outcome STRING")
+                "outcome STRING, failure STRING")
 
 # A fetch function takes (session, url, timeout_s) and returns (status, body text).
 Fetch = Callable[[object, str, float], tuple]
 
 
+def body_text(body: bytes | None, content_type: str | None) -> str | None:
+    """The text of a body in the charset that its content type names, UTF-8 if none."""
+    if body is None:
+        return None
+    header = Message()
+    header["Content-Type"] = content_type or ""
+    try:
+        return body.decode(header.get_content_charset("utf-8"), "replace")
+    except LookupError:  # a charset that nobody knows
+        return body.decode("utf-8", "replace")
+
+
 def requests_fetch(session, url: str, timeout_s: float) -> tuple:
     """GET ``url`` with the ``requests`` library; returns (status code, text)."""
     resp = session.get(url, timeout=timeout_s)
-    return resp.status_code, resp.text
+    return resp.status_code, body_text(resp.content, resp.headers.get("Content-Type"))
 
 
 def requests_session():
@@ -44,78 +66,133 @@ def requests_session():
     return requests.Session()
 
 
-def usable_answer(status, body) -> str | None:
-    """None when the answer gives a profile, otherwise why not."""
+class Recording:
+    """One request's recorded exchanges, answering its attempts in order."""
+
+    def __init__(self, exchanges):
+        self.answers = {(e["attempt"], e["hop"]): e for e in ([] if exchanges is None else exchanges)}
+        self.attempt = 0
+
+
+def recorded_fetch(recording: Recording, url: str, timeout_s: float) -> tuple:
+    """The next attempt's recorded answer, redirects followed; raises when there is none in time."""
+    recording.attempt += 1
+    hop = 1
+    while True:
+        answer = recording.answers.get((recording.attempt, hop))
+        if answer is None or answer["status"] is None:
+            raise ConnectionError("no response")
+        if answer["wait_ms"] > 1000 * timeout_s:
+            raise TimeoutError(f"no response within {timeout_s:g} s")
+        if answer["status"] not in REDIRECTS or not answer["location"]:
+            break
+        hop += 1
+    body = answer["body"]
+    if body is not None and answer["content_encoding"] == "gzip":
+        try:
+            body = gzip.decompress(body)
+        except (OSError, EOFError, zlib.error):  # an answer, but not a readable one
+            body = None
+    return answer["status"], body_text(body, answer["content_type"])
+
+
+def with_recordings(requests_df: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Requests with ``exchanges``, the few recorded calls of each (attempts times redirects)."""
+    calls = exchanges.groupBy("request_id").agg(F.collect_list(F.struct(
+        "attempt", "hop", "status", "location", "wait_ms", "content_type", "content_encoding",
+        "body")).alias("exchanges"))
+    return requests_df.join(calls, "request_id", "left")
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def answer_problem(status, body) -> tuple[str, str] | None:
+    """None when the answer gives a profile, otherwise its envelope kind and the error."""
     if status is None:
-        return "no response"
+        return "no_response", "no response"
     if not 200 <= int(status) <= 299:
-        return f"HTTP {status}"
+        return "http_error", f"HTTP {status}"
     try:
-        doc = json.loads(body)
-    except (TypeError, ValueError) as exc:
-        return f"invalid JSON: {exc}"
+        doc = json.loads(body, parse_constant=_no_constant)
+    except (TypeError, ValueError, RecursionError) as exc:
+        return "not_json", f"invalid JSON: {exc}"
     results = doc.get("results") if isinstance(doc, dict) else None
-    if not isinstance(results, list) or not results:
-        return "no results"
+    if not isinstance(results, list):
+        return "no_results", "no results"
+    if not results:
+        return "empty_results", "empty results"
     if not isinstance(results[0], dict):
-        return "first result is not an object"
+        return "bad_first", "first result is not an object"
     return None
 
 
 def fetch_with_retries(session, url: str, fetch: Fetch, max_attempts: int = DEFAULT_ATTEMPTS,
                        timeout_s: float = DEFAULT_TIMEOUT_S, pause_s: float = PAUSE_S,
                        sleep: Callable[[float], None] = time.sleep) -> tuple:
-    """(status, body, attempts, error, outcome) for one request."""
+    """(status, body, attempts, error, outcome, failure) for one request.
+
+    ``failure`` is the envelope kind of the last attempt when all failed.
+    """
     if max_attempts is None:
         max_attempts = DEFAULT_ATTEMPTS
     if max_attempts < 1:
-        return None, None, 0, "attempt limit below 1", "invalid"
-    error = None
+        return None, None, 0, "attempt limit below 1", "invalid", None
+    problem = None
     for attempt in range(1, max_attempts + 1):
         try:
             status, body = fetch(session, url.strip(), timeout_s)
-            error = usable_answer(status, body)
-            if error is None:
-                return status, body, attempt, None, "fetched"
+            problem = answer_problem(status, body)
+            if problem is None:
+                return status, body, attempt, None, "fetched", None
         except Exception as exc:  # any failure of one attempt: try again
-            error = f"{type(exc).__name__}: {exc}"
+            problem = "no_response", f"{type(exc).__name__}: {exc}"
         if attempt < max_attempts:
             sleep(pause_s)
-    return None, None, max_attempts, error, "fallback"
+    return None, None, max_attempts, problem[1], "fallback", problem[0]
 
 
 def fetch_answers(requests_df: DataFrame, fetch: Fetch = requests_fetch,
-                  pause_s: float = PAUSE_S,
-                  session_factory: Callable[[], object] | None = None) -> DataFrame:
+                  pause_s: float = PAUSE_S, session_factory: Callable[[], object] | None = None,
+                  concurrency: int = CONCURRENCY) -> DataFrame:
     """One row per request (``request_id, url``, optional ``max_attempts, timeout_s``).
 
     Returns ``FETCH_SCHEMA``: the winning status and body, attempts made, the last
-    error and the outcome (``fetched``, ``fallback`` or ``invalid``).
+    error, the outcome (``fetched``, ``fallback`` or ``invalid``) and, for a fallback, the
+    kind of its last answer. Requests that carry recorded ``exchanges`` are answered by
+    ``recorded_fetch`` instead of ``fetch``.
     """
-    cols = set(requests_df.columns)
+    keep = [c for c in ("request_id", "url", "max_attempts", "timeout_s", "exchanges")
+            if c in requests_df.columns]
+    recorded = "exchanges" in keep
     if session_factory is None:  # only the default fetch needs the package's session
-        session_factory = requests_session if fetch is requests_fetch else lambda: None
+        session_factory = requests_session if fetch is requests_fetch and not recorded else lambda: None
+
+    def given(row, name, default, kind):
+        value = getattr(row, name, None)
+        return default if value is None or pd.isna(value) else kind(value)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = session_factory()
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                limit = getattr(row, "max_attempts", None) if "max_attempts" in cols else None
-                limit = None if limit is None or pd.isna(limit) else int(limit)
-                timeout = getattr(row, "timeout_s", None) if "timeout_s" in cols else None
-                timeout = DEFAULT_TIMEOUT_S if timeout is None or pd.isna(timeout) else float(timeout)
-                status, body, n, err, outcome = fetch_with_retries(
-                    session, row.url, fetch, limit, timeout, pause_s)
-                out.append((row.request_id, status, body, n, err, outcome))
-            yield pd.DataFrame(out, columns=["request_id", "status", "body", "attempts", "error",
-                                             "outcome"]).astype({"status": "Int32",
-                                                                 "attempts": "Int32"})
+
+        def answer(row) -> tuple:
+            target = (Recording(row.exchanges), row.url, recorded_fetch) if recorded else (
+                session, row.url, fetch)
+            return (row.request_id, *fetch_with_retries(
+                *target, given(row, "max_attempts", DEFAULT_ATTEMPTS, int),
+                given(row, "timeout_s", DEFAULT_TIMEOUT_S, float), pause_s))
+
+        with ThreadPoolExecutor(concurrency) as pool:
+            for pdf in batches:
+                out = list(pool.map(answer, pdf.itertuples(index=False)))
+                yield pd.DataFrame(out, columns=[
+                    "request_id", "status", "body", "attempts", "error", "outcome", "failure"]).astype(
+                        {"status": "Int32", "attempts": "Int32"})
         close = getattr(session, "close", None)
         if close:
             close()
 
-    keep = [c for c in ("request_id", "url", "max_attempts", "timeout_s") if c in cols]
     return requests_df.select(*keep).mapInPandas(run, FETCH_SCHEMA)
 
 

@@ -11,6 +11,8 @@ from strandline.schemas import TIMESTAMP_FORMAT, USER_COLUMNS
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
+SPREAD = 16  # tasks that share the copies of one record in streaming deduplication
+
 
 def use_rocksdb_state(spark) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed) instead of the heap.
@@ -66,7 +68,13 @@ def distinct_records(rows: DataFrame) -> DataFrame:
 
     The set of records seen is checkpointed streaming state, so restarts never write
     a record twice. The state keeps a digest per record, not its text.
+
+    Copies go first to one of ``SPREAD`` places by the task that read them, and only the
+    first one at each place goes on to be compared with the others, so a record that fills
+    a large part of the stream doesn't fill one task.
     """
     records = rows.select(*record_key_columns())
     digest = F.sha2(F.to_json(F.struct(*USER_COLUMNS), {"ignoreNullFields": "false"}), 256)
-    return records.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    tagged = records.withColumn("_digest", digest).withColumn("_place", F.spark_partition_id() % SPREAD)
+    return (tagged.dropDuplicates(["_digest", "_place"]).dropDuplicates(["_digest"])
+            .drop("_digest", "_place"))

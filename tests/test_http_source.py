@@ -73,3 +73,47 @@ def test_fetch_source_and_fallback(spark):
     assert recs[0].name == "Mr. Al Ng" and recs[0].address == "5, Elm"
     assert recs[0].zip == "166442078389973000813540778954583621295" and recs[0].longitude is None
     assert recs[3].is_synthetic and recs[3].city == "Town" and recs[3].attempts == 3
+
+
+def test_recorded_traffic_answers_as_the_endpoint_would(spark, small_dir):
+    import gzip
+
+    from strandline.plans.ingest import fetched_from_endpoint
+    requests = spark.read.parquet(f"{small_dir}/fetch_requests.parquet").collect()
+    calls = {(r.request_id, r.attempt, r.hop): r
+             for r in spark.read.parquet(f"{small_dir}/http_exchanges.parquet").collect()}
+
+    def answer(request, attempt):
+        """(kind, first profile) of one attempt."""
+        hop = 1
+        while (r := calls.get((request.request_id, attempt, hop))) and r.status in (
+                301, 302, 303, 307, 308) and r.location and r.wait_ms <= 1000 * request.timeout_s:
+            hop += 1
+        if r is None or r.status is None or r.wait_ms > 1000 * request.timeout_s:
+            return "no_response", None
+        if r.status // 100 != 2:
+            return "http_error", None
+        body = gzip.decompress(r.body) if r.content_encoding == "gzip" else r.body
+        try:
+            doc = json.loads(body.decode("latin-1" if "8859" in r.content_type else "utf-8"))
+        except ValueError:
+            return "not_json", None
+        results = doc.get("results") if isinstance(doc, dict) else None
+        if not isinstance(results, list):
+            return "no_results", None
+        if not results:
+            return "empty_results", None
+        return ("ok", results[0]) if isinstance(results[0], dict) else ("bad_first", None)
+
+    want = {}
+    for request in requests:
+        limit = 3 if request.max_attempts is None else request.max_attempts
+        for attempt in range(1, limit + 1):
+            kind, profile = answer(request, attempt)
+            want[request.request_id] = (attempt, None if profile else kind, profile and (
+                profile.get("email"), (profile.get("location") or {}).get("city")))
+            if profile:
+                break
+    got = {r.request_id: (r.attempts, r.failure, None if r.is_synthetic else (r.email, r.city))
+           for r in fetched_from_endpoint(spark, small_dir, pause_s=0.0).collect()}
+    assert got == want and len({w[1] for w in want.values()}) > 2

@@ -173,10 +173,7 @@ def _fallback(spark: SparkSession, tables_dir: str):
 
 
 def _synthetic_people(spark: SparkSession, vocab) -> DataFrame:
-    """Every (name, gender, email) a synthetic user can carry: names x surnames x 10-99.
-
-    Built from the size-checked vocabulary arrays, so it is bounded by their limits.
-    """
+    """Every (name, gender, e-mail before its two digits) that a synthetic user can carry."""
     def tagged(arr, gender):
         return F.transform(arr, lambda x: F.struct(
             F.lit(gender).alias("gender"), x.getField("title").alias("title"),
@@ -186,47 +183,45 @@ def _synthetic_people(spark: SparkSession, vocab) -> DataFrame:
     people = (names.select("title", "first_name", "gender", F.explode(vocab.surnames).alias("_s"))
               .withColumn("surname", F.col("_s.surname")))
     return people.select(
-        F.concat("title", F.lit(". "), "first_name", F.lit(" "), "surname").alias("name"),
-        "gender",
-        F.explode(F.transform(
-            F.sequence(F.lit(10), F.lit(99)),
-            lambda d: F.concat(F.lower("first_name"), F.lit("."), F.lower("surname"),
-                               d.cast("string"), F.lit("@example.com")))).alias("email"),
+        F.concat("title", F.lit(". "), "first_name", F.lit(" "), "surname").alias("name"), "gender",
+        F.concat(F.lower("first_name"), F.lit("."), F.lower("surname")).alias("mailbox"),
     ).distinct().withColumn("_person", F.lit(True))
 
 
 def _synthetic_places(spark: SparkSession, vocab) -> DataFrame:
-    """Every (address, city, nation, zip, latitude, longitude) of a synthetic user."""
-    locations = spark.range(1).select(F.inline(vocab.locations))
-    return locations.select(
-        F.explode(F.transform(F.sequence(F.lit(1), F.lit(999)),
-                              lambda n: F.concat(n.cast("string"), F.lit(", "), F.col("street"))))
-        .alias("address"),
-        F.col("city"), F.col("country").alias("nation"),
-        md5_decimal(F.col("postcode")).alias("zip"),
+    """Every (street, city, nation, zip, latitude, longitude) of a synthetic user."""
+    return spark.range(1).select(F.inline(vocab.locations)).select(
+        "street", "city", F.col("country").alias("nation"), md5_decimal(F.col("postcode")).alias("zip"),
         lenient_double(F.col("latitude")).alias("latitude"),
         lenient_double(F.col("longitude")).alias("longitude"),
     ).distinct().withColumn("_place", F.lit(True))
 
 
+def _captured(text: str, pattern: str) -> F.Column:
+    """The first group of ``pattern`` where it matches the column ``text``, else NULL."""
+    return F.when(F.col(text).rlike(pattern), F.regexp_extract(text, pattern, 1))
+
+
 def synthetic_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark landed records that match the fallback vocabularies exactly.
 
-    The size-checked vocabularies are expanded into every value a synthetic user
-    can carry (names x surnames x 90 and locations x 999 rows, bounded by the
-    vocabulary limits), so each record needs two broadcast equality joins and no
-    shuffle. Keys are unique, so no record repeats.
+    The random digits of a synthetic user, house number and e-mail suffix, are taken off
+    the record, and the rest is looked up among what the vocabularies allow. Both lookup
+    tables are written out first, so Spark knows their size and broadcasts them only while
+    they are small. Their keys are unique, so no record repeats.
     """
-    r = landed_records(spark, tables_dir).select("partition", "offset", *USER_COLUMNS)
+    from strandline.session import new_run_folder
+    r = landed_records(spark, tables_dir).select(
+        "partition", "offset", "name", "gender", "city", "nation", "zip", "latitude", "longitude",
+        _captured("email", r"(?s)\A(.*)[1-9][0-9]@example\.com\z").alias("mailbox"),
+        _captured("address", r"(?s)\A[1-9][0-9]{0,2}, (.*)\z").alias("street"))
     vocab = _fallback(spark, tables_dir)
-    people = _synthetic_people(spark, vocab)
-    places = _synthetic_places(spark, vocab)
-    j = (r.join(F.broadcast(people), ["name", "gender", "email"], "left")
-         .join(F.broadcast(places), ["address", "city", "nation", "zip", "latitude", "longitude"],
-               "left"))
-    return j.select("partition", "offset",
-                    (F.coalesce(F.col("_person"), F.lit(False))
-                     & F.coalesce(F.col("_place"), F.lit(False))).alias("synthetic"))
+    for lookup in (_synthetic_people(spark, vocab), _synthetic_places(spark, vocab)):
+        folder = new_run_folder(spark, "synthetic-values")
+        lookup.write.parquet(folder)
+        r = r.join(spark.read.schema(lookup.schema).parquet(folder), lookup.columns[:-1], "left")
+    return r.select("partition", "offset", (F.coalesce("_person", F.lit(False))
+                                            & F.coalesce("_place", F.lit(False))).alias("synthetic"))
 
 
 def recovered_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,13 @@ MinHash keeps which word k-mers two texts share; order MinHash also keeps in whi
 they come, and so follows the edit similarity of the texts. A sketch takes the ``PICKS``
 k-mers with the least hashes, in the order of the text. K-mers that come again are told
 apart by the number of their occurrence. Texts that agree in a sketch, or in two sketches
-next to each other, become candidates of the first text with that key, never of each
-other, so a group of thousands of copies gives thousands of pairs, not millions.
+next to each other, share a key and are first compared with the first text of that key, so
+a group of thousands of copies gives thousands of pairs, not millions.
+
+The first text of a key can be an unrelated one that has a long passage in common with the
+others. Where the other texts of a key are not all in one class after that, they are joined
+by their rarest k-mers: two texts of at least the wanted similarity always have one of them
+in common, so no such pair among these texts is missed. Pairs within a class are left out.
 
 Each candidate pair is aligned within a band around the diagonal. Its similarity is the
 share of k-mers that the alignment keeps: those in unbroken matched runs, over all k-mers
@@ -14,6 +19,7 @@ of both texts. Verified pairs are joined into classes by connected components.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from zlib import crc32
@@ -32,6 +38,10 @@ KMER = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 PICKS = 2
+# For the order of k-mers by how common they are. It decides how many pairs are compared, not
+# which are found.
+SAMPLED_TEXTS = 10_000
+COMMON_KMERS = 200_000
 _WORDS = re.compile(r"\w+").findall
 # Odd multipliers of the hash functions, one per sketch.
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -180,8 +190,8 @@ def text_sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(sketch, "doc_id long, body binary, keys array<long>")
 
 
-def candidate_pairs(bodies: DataFrame) -> DataFrame:
-    """``a, b``: every text with the first text of each key it has, from ``rep, keys``."""
+def key_members(bodies: DataFrame) -> DataFrame:
+    """``key, a, b``: every text with the first text of each key it has, from ``rep, keys``."""
     single = [F.xxhash64(F.lit(i), F.col("keys")[i]) for i in range(SKETCHES)]
     double = [F.xxhash64(F.lit(-1 - i), F.col("keys")[i], F.col("keys")[(i + 1) % SKETCHES])
               for i in range(SKETCHES)]
@@ -189,7 +199,98 @@ def candidate_pairs(bodies: DataFrame) -> DataFrame:
     firsts = (keyed.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last"))
               .where(F.col("a") != F.col("last")).select("key", "a"))
     return (keyed.join(firsts, "key").where(F.col("rep") != F.col("a"))
-            .select("a", F.col("rep").alias("b")).distinct())
+            .select("key", "a", F.col("rep").alias("b")))
+
+
+def with_class(rows: DataFrame, classes: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the ``class_id`` of the text in ``column``, its own id when it has no class."""
+    classes = classes.select(F.col("node").alias(column), "root")
+    return rows.join(classes, column, "left").withColumn("class_id", F.coalesce("root", column)).drop("root")
+
+
+def undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts that share a key, as others than its first, with a text of another class."""
+    members = with_class(members.select("key", "b"), classes, "b")
+    mixed = (members.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+             .where(F.col("least") != F.col("most")).select("key"))
+    return members.join(mixed, "key").select(F.col("b").alias("doc_id")).distinct()
+
+
+def common_kmers(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common k-mers in a sample of ``texts``, ascending, and their numbers of texts."""
+    def all_kmers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"kmer": labelled_kmers(word_codes(words_of(text))).view("i8")})
+
+    every = 1 + texts.count() // SAMPLED_TEXTS
+    found = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+             .mapInPandas(all_kmers, "kmer long").groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > 1).orderBy(F.desc("n"), "kmer").limit(COMMON_KMERS).toArrow())
+    kmer, n = found["kmer"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(kmer)
+    return kmer[order], n[order]
+
+
+def rarest_kmers(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, int]:
+    """The k-mers of a text of which one is in every similar text, and how many of them lead.
+
+    Of two similar texts, one of the leading k-mers of the shorter text is among the rarest
+    of the longer one. All texts take their k-mers in the same order, rare ones first.
+    """
+    kmer, n = common
+    number = np.zeros(len(found), "i8")
+    if len(kmer):
+        at = np.minimum(kmer.searchsorted(found), len(kmer) - 1)
+        number = np.where(kmer[at] == found, n[at], 0)
+    size = len(found)
+    rare = size - math.ceil(SIMILARITY * size - 1e-6) + 1
+    leading = size - math.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-6) + 1
+    return found[np.lexsort((found, number))[:rare]], leading
+
+
+def text_kmers(texts: DataFrame) -> DataFrame:
+    """``kmer, doc_id, size, place, leading``: the rarest k-mers of each text, and its number of k-mers."""
+    common = common_kmers(texts)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = labelled_kmers(word_codes(words_of(text))).view("i8")
+                if len(found):
+                    kmer, leading = rarest_kmers(found, common)
+                    yield pd.DataFrame({"kmer": kmer, "doc_id": doc_id, "size": len(found),
+                                        "place": np.arange(len(kmer)), "leading": np.arange(len(kmer)) < leading})
+
+    return texts.mapInPandas(rarest, "kmer long, doc_id long, size long, place long, leading boolean")
+
+
+def pairs_between_classes(rarest: DataFrame, classes: DataFrame, firsts_only: bool) -> DataFrame:
+    """``a, b``: texts of different classes that share one of their rarest k-mers.
+
+    With ``firsts_only``, each text is paired only with the first text of the largest class
+    that has the k-mer. That joins what is left of large classes before all pairs are taken.
+    """
+    rows = with_class(rarest.where("leading") if firsts_only else rarest, classes, "doc_id")
+    largest = (rows.groupBy("kmer", "class_id").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
+               .groupBy("kmer").agg(F.max(F.struct("n", "class_id", "first")).alias("top"),
+                                    F.count(F.lit(1)).alias("classes"))
+               .where(F.col("classes") > 1).select("kmer", "top.first", F.col("top.class_id").alias("largest")))
+    rows = rows.join(largest, "kmer")
+    others = rows.where(F.col("class_id") != F.col("largest"))
+    if firsts_only:
+        return others.select(F.least("first", "doc_id").alias("a"), F.greatest("first", "doc_id").alias("b")).distinct()
+    x, y = others.alias("x"), rows.alias("y")
+    x_shorter = F.struct("x.size", "x.doc_id") < F.struct("y.size", "y.doc_id")
+    met = x.join(y, (F.col("x.kmer") == F.col("y.kmer")) & (F.col("x.class_id") != F.col("y.class_id"))
+                 & F.when(x_shorter, F.col("x.leading")).otherwise(F.col("y.leading")))
+    # Nothing before the first k-mer in common is shared, so what follows it bounds the similarity.
+    after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    total = F.col("x.size") + F.col("y.size")
+    return (met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
+                       after.alias("after"), total.alias("total"))
+            .groupBy("a", "b").agg(F.max("after").alias("after"), F.first("total").alias("total"))
+            .where(F.col("after") >= SIMILARITY / (1 + SIMILARITY) * F.col("total") - 1e-6).select("a", "b"))
 
 
 def near_duplicate_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -209,6 +310,10 @@ def near_duplicate_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInPandas(verify, "a long, b long, similarity double"))
 
 
+def _classes(links: DataFrame) -> DataFrame:
+    return star_components(links.select("a", "b"), new_run_folder(links.sparkSession, "near-duplicates"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, class_id, kept`` per row of ``docs``.
 
@@ -225,8 +330,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sketched = written(text_sketches(texts), "sketches")
     bodies = written(sketched.groupBy("body").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")),
                      "bodies")
-    links = near_duplicate_links(texts, candidate_pairs(bodies.select("rep", "keys")))
-    classes = star_components(links.select("a", "b"), new_run_folder(docs.sparkSession, "near-duplicates"))
+    members = written(key_members(bodies.select("rep", "keys")), "key-members")
+    links = written(near_duplicate_links(texts, members.select("a", "b").distinct()), "links")
+    classes = _classes(links)
+    left = written(texts.join(undecided(members, classes), "doc_id").dropDuplicates(["doc_id"]), "undecided")
+    rarest = written(text_kmers(left), "rarest-kmers")
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal links, classes
+        found = written(near_duplicate_links(left, pairs), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = _classes(links)
+
+    compare(pairs_between_classes(rarest, classes, True))
+    pairs = written(pairs_between_classes(rarest, classes, False), "pairs")
+    # One pair of each text first: classes that it joins need no more comparisons.
+    compare(pairs.groupBy("b").agg(F.min("a").alias("a")))
+    pairs = with_class(with_class(pairs, classes, "a").withColumnRenamed("class_id", "other"), classes, "b")
+    compare(pairs.where(F.col("class_id") != F.col("other")).select("a", "b"))
     bodies = (bodies.select("body", "rep").join(classes.withColumnRenamed("node", "rep"), "rep", "left")
               .select("body", F.coalesce("root", "rep").alias("class_id")))
     return sketched.select("doc_id", "body").join(bodies, "body").select(

@@ -93,6 +93,34 @@ def test_near_copies_meet_and_others_stay_apart(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in rows)
 
 
+def test_near_copies_in_a_family_with_a_long_shared_passage(spark):
+    rng = random.Random(11)
+    docs = []
+    for share in (75, 80):
+        passage = prose(rng, 3 * share)
+        docs += [passage + prose(rng, 300 - 3 * share) for _ in range(60)]  # unrelated but for the passage
+        for _ in range(150):
+            words = passage + prose(rng, 300 - 3 * share)
+            copy = list(words)
+            for at in rng.sample(range(300), 6):
+                copy[at] = "changed"
+            docs += [words, copy]
+    codes = [om.word_codes(d) for d in docs]
+    runs = [set(om.labelled_kmers(c).tolist()) for c in codes]
+    want = list(range(len(docs)))
+    for b in range(len(docs)):
+        for a in range(b):
+            shared = len(runs[a] & runs[b])
+            if (shared >= om.SIMILARITY * (len(runs[a]) + len(runs[b]) - shared)
+                    and om.aligned_similarity(codes[a], codes[b]) >= om.SIMILARITY and want[a] != want[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    assert len(set(want)) < len(docs) - 200
+    rows = om.near_duplicates(spark.createDataFrame(
+        [(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(want))
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     found = {r.doc_id: r.class_id for r in om.near_duplicates(odd_docs).collect()}
     assert len(found) == odd_docs.count()

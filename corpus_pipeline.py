@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before kept and is written out before the
 next begins, so a failed run resumes from whole tables and no plan grows over stages.
+Documents without an id are documents of their own: the first stage gives each a new id.
 """
 
 from __future__ import annotations
@@ -14,6 +15,17 @@ from strandline.llm.storage import written
 from strandline.sources.tables import read_table
 
 
+def _with_ids(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with ids above all others for rows that have none, and the largest given id."""
+    found = docs.agg(F.max("doc_id").alias("largest"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
+    largest = -1 if found["largest"] is None else found["largest"]
+    if not found["missing"]:
+        return docs, largest
+    new = docs.where(F.col("doc_id").isNull()).withColumn(
+        "doc_id", F.lit(largest + 1).cast("long") + F.monotonically_increasing_id())
+    return docs.where(F.col("doc_id").isNotNull()).unionByName(written(new, "new-ids")), largest
+
+
 def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``decisions`` (``doc_id`` and a true ``keep``) leaves out.
 
@@ -25,17 +37,20 @@ def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on all labels, doesn't reject."""
-    scores = queries.quality_of(spark, docs, sf_dir, F.lit(True))
+    docs, largest = _with_ids(docs)
+    scores = queries.quality_of(spark, docs, sf_dir, F.col("doc_id") <= largest)  # new ids have no labels
     return _only(docs, scores.select("doc_id", (F.col("predicted") == 1).alias("keep")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
+    docs, _ = _with_ids(docs)
     return _only(docs, exact_dedup.deduplicate(docs).withColumnRenamed("kept", "keep"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
+    docs, _ = _with_ids(docs)
     return _only(docs, order_minhash.near_duplicates(docs).withColumnRenamed("kept", "keep"))
 
 

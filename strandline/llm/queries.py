@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm import (
-    exact_dedup, language_id, mixing, order_minhash, packing, personal_data, quality, token_files,
-    vector_search, warc,
+    exact_dedup, language_id, line_dedup, mixing, order_minhash, packing, personal_data, quality,
+    source_divergence, token_files, vector_search, warc,
 )
 from strandline.llm.storage import written
 from strandline.sources.tables import read_table
@@ -105,3 +105,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     return quality_of(spark, read_table(spark, tables_dir, "documents"), tables_dir, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from those of the others in its language."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long lines that it shares with others, as counts and a digest."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

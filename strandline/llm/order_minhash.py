@@ -4,13 +4,15 @@ MinHash keeps which word k-mers two texts share; order MinHash also keeps in whi
 they come, and so follows the edit similarity of the texts. A sketch takes the ``PICKS``
 k-mers with the least hashes, in the order of the text. K-mers that come again are told
 apart by the number of their occurrence. Texts that agree in a sketch, or in two sketches
-next to each other, share a key and are first compared with the first text of that key, so
-a group of thousands of copies gives thousands of pairs, not millions.
+next to each other, share a key and are compared with the shortest text of that key, so a
+group of thousands of copies gives thousands of pairs, not millions.
 
-The first text of a key can be an unrelated one that has a long passage in common with the
-others. Where the other texts of a key are not all in one class after that, they are joined
-by their rarest k-mers: two texts of at least the wanted similarity always have one of them
-in common, so no such pair among these texts is missed. Pairs within a class are left out.
+The shortest text of a key can be an unrelated one that has a long passage in common with the
+others. Where the texts of a key are not all in one class after that, they are sketched again
+by rarity: first only the k-mers that few of them have, then also those that more have, and
+so on. What a whole family of texts shares no longer hides what two near-duplicates in it
+share, and k-mers that no other text has don't dilute it. The number of pairs to compare
+grows with the texts, not with the square of a family.
 
 Each candidate pair is aligned within a band around the diagonal. Its similarity is the
 share of k-mers that the alignment keeps: those in unbroken matched runs, over all k-mers
@@ -19,15 +21,15 @@ of both texts. Verified pairs are joined into classes by connected components.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.llm.storage import written
@@ -38,10 +40,8 @@ KMER = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 PICKS = 2
-# For the order of k-mers by how common they are. It decides how many pairs are compared, not
-# which are found.
-SAMPLED_TEXTS = 10_000
-COMMON_KMERS = 200_000
+RARITY = 4  # each level of rarity takes k-mers that so many times more texts have
+MAX_WORDS = 200_000  # words a process remembers
 _WORDS = re.compile(r"\w+").findall
 # Odd multipliers of the hash functions, one per sketch.
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -52,7 +52,7 @@ class WordCodes(dict):
     """Word -> 32-bit hash, remembered within a process."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > MAX_WORDS:
             self.clear()
         code = self[word] = crc32(word.encode("utf-8", "replace"))
         return code
@@ -98,9 +98,8 @@ def labelled_kmers(codes: np.ndarray) -> np.ndarray:
     return found
 
 
-def sketches(codes: np.ndarray) -> np.ndarray:
-    """``SKETCHES`` signed 64-bit keys, each of ``PICKS`` k-mers in text order."""
-    found = labelled_kmers(codes)
+def sketches(found: np.ndarray) -> np.ndarray:
+    """``SKETCHES`` signed 64-bit keys, each of ``PICKS`` of the given k-mers in their order."""
     if not len(found):
         return np.zeros(SKETCHES, "i8")
     h = (found[None, :] ^ _SEEDS[:, None]) * _MIX
@@ -177,29 +176,36 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def text_sketches(texts: DataFrame) -> DataFrame:
-    """``doc_id, body, keys`` of ``doc_id, text``: a digest of the words, and the sketches."""
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``doc_id, body, size, keys`` of ``doc_id, text``: a digest of the words, their number, and the sketches."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies, keys = [], []
-            for text in batch["text"]:
-                words = words_of(text)
+            bodies, sizes, keys = [], [], []
+            for text in batch.column("text"):
+                words = words_of(text.as_py())
                 bodies.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
-                keys.append(sketches(word_codes(words)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "body": bodies, "keys": keys})
+                sizes.append(len(words))
+                keys.append(sketches(labelled_kmers(word_codes(words))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(bodies, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "body", "size", "keys"])
 
-    return texts.mapInPandas(sketch, "doc_id long, body binary, keys array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, body binary, size long, keys array<long>")
 
 
-def key_members(bodies: DataFrame) -> DataFrame:
-    """``key, a, b``: every text with the first text of each key it has, from ``rep, keys``."""
+def key_members(keyed: DataFrame) -> DataFrame:
+    """``key, a, b`` of ``key, rep, size``: every text with the shortest text of each key it has."""
+    firsts = (keyed.groupBy("key").agg(F.min(F.struct("size", "rep")).alias("first"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1).select("key", F.col("first.rep").alias("a")))
+    return (keyed.join(firsts, "key").where(F.col("rep") != F.col("a"))
+            .select("key", "a", F.col("rep").alias("b")))
+
+
+def sketch_keys(bodies: DataFrame) -> DataFrame:
+    """``key, rep, size`` of ``rep, size, keys``: each sketch, and each two next to each other."""
     single = [F.xxhash64(F.lit(i), F.col("keys")[i]) for i in range(SKETCHES)]
     double = [F.xxhash64(F.lit(-1 - i), F.col("keys")[i], F.col("keys")[(i + 1) % SKETCHES])
               for i in range(SKETCHES)]
-    keyed = bodies.select("rep", F.explode(F.array(*single, *double)).alias("key"))
-    firsts = (keyed.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last"))
-              .where(F.col("a") != F.col("last")).select("key", "a"))
-    return (keyed.join(firsts, "key").where(F.col("rep") != F.col("a"))
-            .select("key", "a", F.col("rep").alias("b")))
+    return bodies.select("rep", "size", F.explode(F.array(*single, *double)).alias("key"))
 
 
 def with_class(rows: DataFrame, classes: DataFrame, column: str) -> DataFrame:
@@ -208,6 +214,12 @@ def with_class(rows: DataFrame, classes: DataFrame, column: str) -> DataFrame:
     return rows.join(classes, column, "left").withColumn("class_id", F.coalesce("root", column)).drop("root")
 
 
+def between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``a, b`` of ``pairs`` that are not in one class yet."""
+    pairs = with_class(with_class(pairs, classes, "a").withColumnRenamed("class_id", "other"), classes, "b")
+    return pairs.where(F.col("class_id") != F.col("other")).select("a", "b")
+
+
 def undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
     """``doc_id`` of the texts that share a key, as others than its first, with a text of another class."""
     members = with_class(members.select("key", "b"), classes, "b")
@@ -216,81 +228,46 @@ def undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(mixed, "key").select(F.col("b").alias("doc_id")).distinct()
 
 
-def common_kmers(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most common k-mers in a sample of ``texts``, ascending, and their numbers of texts."""
-    def all_kmers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch["text"]:
-                yield pd.DataFrame({"kmer": labelled_kmers(word_codes(words_of(text))).view("i8")})
-
-    every = 1 + texts.count() // SAMPLED_TEXTS
-    found = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
-             .mapInPandas(all_kmers, "kmer long").groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > 1).orderBy(F.desc("n"), "kmer").limit(COMMON_KMERS).toArrow())
-    kmer, n = found["kmer"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(kmer)
-    return kmer[order], n[order]
+def rarity_sketches(found: np.ndarray, level: np.ndarray) -> set[tuple[int, int]]:
+    """``(number of the sketch, key)`` of a text's k-mers up to each level of rarity."""
+    return {key for top in np.unique(level) for key in enumerate(sketches(found[level <= top]).tolist())}
 
 
-def rarest_kmers(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, int]:
-    """The k-mers of a text of which one is in every similar text, and how many of them lead.
+def rarity_keys(texts: DataFrame) -> DataFrame:
+    """``key, rep, size`` of ``doc_id, text``: sketches of the k-mers that some other text has too.
 
-    Of two similar texts, one of the leading k-mers of the shorter text is among the rarest
-    of the longer one. All texts take their k-mers in the same order, rare ones first.
+    A text is sketched anew for every level of rarity that its k-mers reach.
     """
-    kmer, n = common
-    number = np.zeros(len(found), "i8")
-    if len(kmer):
-        at = np.minimum(kmer.searchsorted(found), len(kmer) - 1)
-        number = np.where(kmer[at] == found, n[at], 0)
-    size = len(found)
-    rare = size - math.ceil(SIMILARITY * size - 1e-6) + 1
-    leading = size - math.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-6) + 1
-    return found[np.lexsort((found, number))[:rare]], leading
-
-
-def text_kmers(texts: DataFrame) -> DataFrame:
-    """``kmer, doc_id, size, place, leading``: the rarest k-mers of each text, and its number of k-mers."""
-    common = common_kmers(texts)
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def all_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = labelled_kmers(word_codes(words_of(text))).view("i8")
-                if len(found):
-                    kmer, leading = rarest_kmers(found, common)
-                    yield pd.DataFrame({"kmer": kmer, "doc_id": doc_id, "size": len(found),
-                                        "place": np.arange(len(kmer)), "leading": np.arange(len(kmer)) < leading})
-
-    return texts.mapInPandas(rarest, "kmer long, doc_id long, size long, place long, leading boolean")
-
-
-def pairs_between_classes(rarest: DataFrame, classes: DataFrame, firsts_only: bool) -> DataFrame:
-    """``a, b``: texts of different classes that share one of their rarest k-mers.
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                found = labelled_kmers(word_codes(words_of(text.as_py()))).view("i8")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(np.full(len(found), doc_id)), pa.array(np.arange(len(found)))],
+                    ["kmer", "rep", "place"])
 
-    With ``firsts_only``, each text is paired only with the first text of the largest class
-    that has the k-mer. That joins what is left of large classes before all pairs are taken.
-    """
-    rows = with_class(rarest.where("leading") if firsts_only else rarest, classes, "doc_id")
-    largest = (rows.groupBy("kmer", "class_id").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-               .groupBy("kmer").agg(F.max(F.struct("n", "class_id", "first")).alias("top"),
-                                    F.count(F.lit(1)).alias("classes"))
-               .where(F.col("classes") > 1).select("kmer", "top.first", F.col("top.class_id").alias("largest")))
-    rows = rows.join(largest, "kmer")
-    others = rows.where(F.col("class_id") != F.col("largest"))
-    if firsts_only:
-        return others.select(F.least("first", "doc_id").alias("a"), F.greatest("first", "doc_id").alias("b")).distinct()
-    x, y = others.alias("x"), rows.alias("y")
-    x_shorter = F.struct("x.size", "x.doc_id") < F.struct("y.size", "y.doc_id")
-    met = x.join(y, (F.col("x.kmer") == F.col("y.kmer")) & (F.col("x.class_id") != F.col("y.class_id"))
-                 & F.when(x_shorter, F.col("x.leading")).otherwise(F.col("y.leading")))
-    # Nothing before the first k-mer in common is shared, so what follows it bounds the similarity.
-    after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    total = F.col("x.size") + F.col("y.size")
-    return (met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
-                       after.alias("after"), total.alias("total"))
-            .groupBy("a", "b").agg(F.max("after").alias("after"), F.first("total").alias("total"))
-            .where(F.col("after") >= SIMILARITY / (1 + SIMILARITY) * F.col("total") - 1e-6).select("a", "b"))
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reps, sizes, numbers, keys = [], [], [], []
+            for rep, size, shared in zip(*(batch.column(c) for c in ("rep", "size", "shared"))):
+                found = shared.values
+                made = rarity_sketches(found.field("kmer").to_numpy().view("u8"), found.field("level").to_numpy())
+                reps += [rep.as_py()] * len(made)
+                sizes += [size.as_py()] * len(made)
+                numbers += [number for number, _ in made]
+                keys += [key for _, key in made]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, pa.int64()) for x in (reps, sizes, numbers, keys)], ["rep", "size", "number", "sketch"])
+
+    kmers = texts.select("doc_id", "text").mapInArrow(all_kmers, "kmer long, rep long, place long")
+    holders = F.count(F.lit(1)).over(Window.partitionBy("kmer"))
+    shared = (kmers.withColumn("holders", holders).where(F.col("holders") > 1)
+              .withColumn("level", F.ceil(F.log(float(RARITY), "holders"))).groupBy("rep")
+              .agg(F.sort_array(F.collect_list(F.struct("place", "kmer", "level"))).alias("shared")))
+    sizes = texts.select(F.col("doc_id").alias("rep"), "size")
+    return (shared.join(sizes, "rep").select("rep", "size", "shared")
+            .mapInArrow(sketch, "rep long, size long, number long, sketch long")
+            .select(F.xxhash64("number", "sketch").alias("key"), "rep", "size"))
 
 
 def near_duplicate_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -320,36 +297,31 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``class_id`` is the smallest id of the near-duplicates that the row belongs to, its own
     when it has none; the row with that id is kept. Words are compared in lower case and
     without regard to spacing and punctuation. Texts under five words are near-duplicates only when their
-    words are equal, as null and empty texts are. Ids are non-negative and rows that repeat
-    an id are expected to repeat its text. Other columns are ignored; an empty table gives
-    no rows.
+    words are equal, as null and empty texts are. Ids are non-negative. Rows that repeat an id
+    stand for one document: it is compared by one of their texts, and copies of any of them
+    join it. Rows without an id are not compared; they are kept and have no class. Other
+    columns are ignored; an empty table gives no rows.
 
     Exact copies are reduced to one text before any comparison.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = rows.where(F.col("doc_id").isNotNull())
     sketched = written(text_sketches(texts), "sketches")
-    bodies = written(sketched.groupBy("body").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")),
-                     "bodies")
-    members = written(key_members(bodies.select("rep", "keys")), "key-members")
+    bodies = written(sketched.groupBy("body").agg(F.min("doc_id").alias("rep"), F.first("size").alias("size"),
+                                                  F.first("keys").alias("keys")), "bodies")
+    members = written(key_members(sketch_keys(bodies)), "key-members")
     links = written(near_duplicate_links(texts, members.select("a", "b").distinct()), "links")
     classes = _classes(links)
-    left = written(texts.join(undecided(members, classes), "doc_id").dropDuplicates(["doc_id"]), "undecided")
-    rarest = written(text_kmers(left), "rarest-kmers")
-
-    def compare(pairs: DataFrame) -> None:
-        nonlocal links, classes
-        found = written(near_duplicate_links(left, pairs), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = _classes(links)
-
-    compare(pairs_between_classes(rarest, classes, True))
-    pairs = written(pairs_between_classes(rarest, classes, False), "pairs")
-    # One pair of each text first: classes that it joins need no more comparisons.
-    compare(pairs.groupBy("b").agg(F.min("a").alias("a")))
-    pairs = with_class(with_class(pairs, classes, "a").withColumnRenamed("class_id", "other"), classes, "b")
-    compare(pairs.where(F.col("class_id") != F.col("other")).select("a", "b"))
+
+    sizes = bodies.select(F.col("rep").alias("doc_id"), "size")
+    left = written(texts.join(undecided(members, classes), "doc_id").join(sizes, "doc_id")
+                   .dropDuplicates(["doc_id"]), "undecided")
+    pairs = key_members(rarity_keys(left)).select("a", "b").distinct()
+    found = written(near_duplicate_links(left, between_classes(pairs, classes)), "links")
+    if not found.isEmpty():
+        classes = _classes(links.unionByName(found))
     bodies = (bodies.select("body", "rep").join(classes.withColumnRenamed("node", "rep"), "rep", "left")
               .select("body", F.coalesce("root", "rep").alias("class_id")))
-    return sketched.select("doc_id", "body").join(bodies, "body").select(
-        "doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    nameless = rows.where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("long").alias("class_id"))
+    return sketched.select("doc_id", "body").join(bodies, "body").select("doc_id", "class_id").unionByName(
+        nameless).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))

@@ -121,17 +121,56 @@ def test_near_copies_in_a_family_with_a_long_shared_passage(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(want))
 
 
-def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
+def linked(docs):
+    """All pairs of texts that are similar enough, by comparing every text with every other."""
+    codes = [om.word_codes(d) for d in docs]
+    runs = [set(om.labelled_kmers(c).tolist()) for c in codes]
+    return [(a, b) for b in range(len(docs)) for a in range(b)
+            if len(runs[a] & runs[b]) >= om.SIMILARITY * len(runs[a] | runs[b])
+            and om.aligned_similarity(codes[a], codes[b]) >= om.SIMILARITY]
+
+
+def test_copies_around_the_wanted_similarity(spark):
+    rng = random.Random(7)
+    base, docs = prose(rng, 300), []
+    for _ in range(160):  # from well above the wanted similarity to well below it
+        words = list(base)
+        for at in rng.sample(range(300), rng.randrange(2, 9)):
+            words[at] = f"z{rng.randrange(10_000)}"
+        docs.append(words)
+    links = linked(docs)
+    assert len(links) < 160 * 159 / 4
+    rows = om.near_duplicates(spark.createDataFrame(
+        [(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).collect()
+    found = {r.doc_id: r.class_id for r in rows}
+    assert sum(found[a] == found[b] for a, b in links) > 0.9 * len(links)
+
+
+def test_pairs_to_compare_grow_with_a_family(spark):
+    def pairs(n):
+        rng = random.Random(n)
+        core = prose(rng, 240)
+        rows = [(i, " ".join(core + prose(rng, 60)), 300) for i in range(n)]
+        texts = spark.createDataFrame(rows, "doc_id long, text string, size long")
+        return om.key_members(om.rarity_keys(texts)).select("a", "b").distinct().count()
+    assert pairs(800) < 5 * pairs(200) < 5 * 200 * om.SKETCHES
+
+
+def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     found = {r.doc_id: r.class_id for r in om.near_duplicates(odd_docs).collect()}
     assert len(found) == odd_docs.count()
     assert {i for i, c in found.items() if c == 0} == {0, 1, 12, 14}  # no words
     assert found[3] == 2 and found[6] == found[7] == 5
+    rows = spark.createDataFrame([(None, "a b"), (2**60 + 3, "a b c"), (2**60 + 1, "A b, c"), (None, None)],
+                                 "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, om.near_duplicates(rows).collect()), key=str) == [
+        (2**60 + 1, 2**60 + 1, True), (2**60 + 3, 2**60 + 1, False), (None, None, True), (None, None, True)]
     assert om.near_duplicates(no_docs).count() == 0
 
 
 def test_occurrences_and_order_count():
     a = om.word_codes("a b c d e f g h".split())
-    assert (om.sketches(a) == om.sketches(a.copy())).all()
+    assert (om.sketches(om.labelled_kmers(a)) == om.sketches(om.labelled_kmers(a.copy()))).all()
     assert len(set(om.labelled_kmers(om.word_codes(["x"] * 30)))) == 26
     back = np.concatenate([om.word_codes(prose(random.Random(1), 50)), om.word_codes(prose(random.Random(2), 50))])
     swapped = np.concatenate([back[50:], back[:50]])

@@ -62,9 +62,11 @@ def approx_zips_per_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_cities_by_nation(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
     """The ``top`` cities by landed records in each nation, ties by city text."""
-    counts = (landed_records(spark, tables_dir)
-              .where(F.col("nation").isNotNull() & F.col("city").isNotNull())
-              .groupBy("nation", "city").agg(F.count(F.lit(1)).alias("records")))
+    # Keys that are NULL count no records and go afterwards: a filter on them would be
+    # pushed below the parse and parse every message twice.
+    known = F.col("nation").isNotNull() & F.col("city").isNotNull()
+    counts = (landed_records(spark, tables_dir).groupBy("nation", "city")
+              .agg(F.count_if(known).alias("records")).where(F.col("records") > 0))
     w = Window.partitionBy("nation").orderBy(F.desc("records"), F.asc("city"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("nation", "rank", "city", "records"))
@@ -75,9 +77,8 @@ def email_domain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = landed_records(spark, tables_dir).select(
         email_domain(F.col("email")).alias("domain"),
         F.lower(F.regexp_replace("email", r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("addr"))
-    return (r.where(F.col("domain").isNotNull()).groupBy("domain")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.countDistinct("addr").alias("distinct_emails")))
+    return (r.groupBy("domain").agg(F.count("domain").alias("records"), F.countDistinct("addr").alias("distinct_emails"))
+            .where(F.col("records") > 0))
 
 
 def gender_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +93,9 @@ def gender_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_zip_pseudonyms(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` zips by landed records (ties by zip text), with distinct e-mails."""
-    counts = (landed_records(spark, tables_dir).where(F.col("zip").isNotNull())
-              .groupBy("zip").agg(F.count(F.lit(1)).alias("records"),
-                                  F.countDistinct("email").alias("distinct_emails")))
+    counts = (landed_records(spark, tables_dir).groupBy("zip")
+              .agg(F.count("zip").alias("records"), F.countDistinct("email").alias("distinct_emails"))
+              .where(F.col("records") > 0))
     # A top-k limit keeps only ``top`` rows per task before the single final merge.
     best = counts.orderBy(F.desc("records"), F.asc("zip")).limit(top)
     w = Window.orderBy(F.desc("records"), F.asc("zip"))
@@ -136,10 +137,9 @@ def conflicting_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised e-mails seen with more than one name or more than one zip."""
     r = landed_records(spark, tables_dir).select(
         email_key(F.col("email")).alias("email_key"), "name", "zip")
-    g = (r.where(F.col("email_key").isNotNull()).groupBy("email_key")
-         .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("name").alias("names"),
-              F.countDistinct("zip").alias("zips")))
-    return g.where((F.col("names") > 1) | (F.col("zips") > 1))
+    g = r.groupBy("email_key").agg(F.count("email_key").alias("records"), F.countDistinct("name").alias("names"),
+                                   F.countDistinct("zip").alias("zips"))
+    return g.where(F.col("records") > 0).where((F.col("names") > 1) | (F.col("zips") > 1))
 
 
 def null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +232,10 @@ def recovered_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = (profiles.unionByName(fallback).where(F.col("postcode").isNotNull())
                   .distinct().select(md5_decimal(F.col("postcode")).alias("zip"), "postcode")
                   .groupBy("zip").agg(F.min("postcode").alias("postcode")))
-    landed = (landed_records(spark, tables_dir).where(F.col("zip").isNotNull())
-              .groupBy("zip").agg(F.count(F.lit(1)).alias("records")))
+    # No candidate is empty, so records without a zip find none; a NULL would be filtered
+    # below the parse and parse every message twice.
+    landed = (landed_records(spark, tables_dir).groupBy(F.coalesce("zip", F.lit("")).alias("zip"))
+              .agg(F.count(F.lit(1)).alias("records")))
     return landed.join(candidates, "zip").select("zip", "postcode", "records")
 
 

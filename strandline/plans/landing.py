@@ -28,6 +28,12 @@ LINEAGE_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in LIN
                               + USER_SCHEMA.fields)
 
 
+# Size of topic files that one micro-batch lands. A backlog of any size drains in batches
+# like this, and a crash repeats the last one only.
+BATCH_BYTES = 64 << 30
+FILES_PER_DAY = 16  # files that one micro-batch writes for a day at most
+
+
 def run_folders(spark: SparkSession, job: str) -> tuple[str, str]:
     """New output and checkpoint folders for one run of ``job``."""
     root = new_run_folder(spark, job)
@@ -36,14 +42,17 @@ def run_folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def land_topic_folder(spark: SparkSession, sources, output: str, checkpoint: str,
                       topic: str = DEFAULT_TOPIC, lineage: bool = False,
-                      partition_by: tuple[str, ...] = (), extra=None) -> list[tuple]:
+                      partition_by: tuple[str, ...] = (), extra=None,
+                      max_bytes_per_trigger: int = BATCH_BYTES) -> list[tuple]:
     """Land one topic of recorded messages from ``sources`` into ``output``.
 
     Every message gives one row; malformed ones land as ``{}``. Drains the backlog
-    present at start, then stops; a rerun with the same checkpoint lands only new
-    messages. ``extra`` maps column names to expressions added to every row.
+    present at start in batches of ``max_bytes_per_trigger``, then stops; a rerun with the
+    same checkpoint lands only new messages, a rerun after a crash what no batch has
+    committed. ``extra`` maps column names to expressions added to every row.
     """
-    rows = S.user_rows(file_topic_stream(spark, sources, topic), lineage=lineage)
+    stream = file_topic_stream(spark, sources, topic, max_bytes_per_trigger=max_bytes_per_trigger)
+    rows = S.user_rows(stream, lineage=lineage)
     for name, col in (extra or {}).items():
         rows = rows.withColumn(name, col)
     return S.land_files(rows, output, checkpoint, partition_by)
@@ -81,12 +90,27 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
+def land_topic_by_day(spark: SparkSession, sources, output: str, checkpoint: str,
+                      files_per_day: int = FILES_PER_DAY,
+                      max_bytes_per_trigger: int = BATCH_BYTES) -> list[tuple]:
+    """Land a topic into one folder per UTC date of the message timestamp.
+
+    Rows are shuffled by date and one of ``files_per_day`` numbers before they are written, so
+    a batch gives each day that many files at most, whatever the number of its tasks, and
+    no day's rows pass through a single task.
+    """
+    stream = file_topic_stream(spark, sources, max_bytes_per_trigger=max_bytes_per_trigger)
+    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
+    rows = (parse_messages(stream.withColumn("_day", utc_date(F.col("timestamp"))).withColumn("_part", part)
+                           .repartition("_day", "_part"), keep=("_day",))
+            .withColumnRenamed("_day", "ingest_date"))
+    return S.land_files(rows, output, checkpoint, partition_by=("ingest_date",))
+
+
 def landed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing split into one folder per UTC date of the message timestamp."""
     out, ckpt = run_folders(spark, "land-by-day")
-    rows = parse_messages(file_topic_stream(spark, topic_path(tables_dir)), keep=("timestamp",))
-    rows = rows.select(utc_date(F.col("timestamp")).alias("ingest_date"), *USER_COLUMNS)
-    S.land_files(rows, out, ckpt, partition_by=("ingest_date",))
+    land_topic_by_day(spark, topic_path(tables_dir), out, ckpt)
     schema = T.StructType([T.StructField("ingest_date", T.DateType())] + USER_SCHEMA.fields)
     return read_ndjson(spark, out, schema)
 
@@ -163,9 +187,8 @@ def compact_folder(spark: SparkSession, source: str, target: str,
     it, ``<target>/_published``, that readers switch on.
     """
     src = read_landed_users(spark, source)
-    sizes = (spark.read.schema(USER_SCHEMA).json(source)
-             .select("_metadata.file_path", "_metadata.file_size").distinct()
-             .agg(F.sum("file_size")).first()[0]) or 0
+    # Lists the committed files; their content is not read.
+    sizes = spark.read.format("binaryFile").load(source).agg(F.sum("length")).first()[0] or 0
     files = max(1, math.ceil(sizes / target_bytes))
     data = f"{target}/data"
     src.repartition(files).write.mode("errorifexists").json(data)
@@ -187,7 +210,8 @@ def landed_continuously(spark: SparkSession, tables_dir: str, interval: str = "5
                         sources=None) -> DataFrame:
     """Landing on a processing-time trigger, stopped once it has caught up."""
     out, ckpt = run_folders(spark, "land-continuous")
-    rows = S.user_rows(file_topic_stream(spark, sources or topic_path(tables_dir)))
+    rows = S.user_rows(file_topic_stream(spark, sources or topic_path(tables_dir),
+                                         max_bytes_per_trigger=BATCH_BYTES))
     q = S.start_file_landing(rows, out, ckpt, trigger=interval)
     q.processAllAvailable()
     q.stop()

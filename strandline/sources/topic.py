@@ -53,16 +53,21 @@ def _as_list(paths: str | Iterable[str]) -> list[str]:
 
 def file_topic_stream(spark: SparkSession, paths: str | Iterable[str],
                       topic: str | None = DEFAULT_TOPIC,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream recorded messages from Parquet files or folders, one topic or all.
 
-    Each path is one file source; several are unioned, as partitions of one log.
+    Each path is one file source; several are unioned, as partitions of one log. A limit,
+    by number or by size of files, holds for each source and micro-batch; a batch always
+    takes one file at least. A limit on the number goes before one on the size.
     """
     streams = []
     for p in _as_list(paths):
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        elif max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         streams.append(reader.parquet(_stream_path(p)))
     df = streams[0]
     for s in streams[1:]:

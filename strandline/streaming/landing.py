@@ -13,11 +13,13 @@ batch with its id, output path and UTC time.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -43,16 +45,18 @@ def _trigger(writer, trigger: str | None):
 
 def start_file_landing(rows: DataFrame, output: str, checkpoint: str,
                        trigger: str | None = None, partition_by: tuple[str, ...] = (),
-                       query_name: str | None = None):
+                       query_name: str | None = None, counts: dict[str, Column] | None = None):
     """Start a streaming NDJSON file sink with per-batch row counts; return the query.
 
+    ``counts`` names further aggregates that are logged for every batch.
+
     The sink skips batch ids that its folder already has, so a folder belongs to the
     checkpoint that first landed in it and another one is refused.
     """
     spark = rows.sparkSession
     claim_output(spark, output, checkpoint)
     listener = batch_listener(spark)
-    w = (observe_rows(rows).writeStream.format("json").outputMode("append")
+    w = (observe_rows(rows, **(counts or {})).writeStream.format("json").outputMode("append")
          .option("checkpointLocation", checkpoint)
          .option("timestampFormat", TIMESTAMP_FORMAT))
     if partition_by:
@@ -65,9 +69,9 @@ def start_file_landing(rows: DataFrame, output: str, checkpoint: str,
 
 
 def land_files(rows: DataFrame, output: str, checkpoint: str,
-               partition_by: tuple[str, ...] = ()) -> list[tuple]:
+               partition_by: tuple[str, ...] = (), counts: dict[str, Column] | None = None) -> list[tuple]:
     """Drain the stream's backlog into NDJSON files, then stop; return batch reports."""
-    q = start_file_landing(rows, output, checkpoint, None, partition_by)
+    q = start_file_landing(rows, output, checkpoint, None, partition_by, counts=counts)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -80,25 +84,31 @@ def missing_path(exc: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def claim_output(spark: SparkSession, output: str, checkpoint: str, new: bool = False) -> None:
+def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
     """Tie ``output`` to one checkpoint: refuse to pair it with any other.
 
     Batch ids restart at 0 with a new checkpoint, so writing by batch id into a
     folder that another checkpoint filled would replace its rows or skip the new ones.
+    The file system lets only one of several jobs that start together create the
+    marker; the others find it there and fail.
     """
-    marker = f"{output}/_checkpoint"
-    owner = None
-    if not new:
-        try:
-            owner = spark.read.json(marker).first()
-        except AnalysisException as exc:
-            if not missing_path(exc):
-                raise
-    if owner is None:
-        spark.createDataFrame([(checkpoint,)], "checkpoint STRING").write.mode(
-            "overwrite").json(marker)
-    elif owner["checkpoint"] != checkpoint:
-        raise ValueError(f"{output} belongs to checkpoint {owner['checkpoint']}, not {checkpoint}")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{output}/_checkpoint/owner.json")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        out = fs.create(marker, False)
+    except Py4JJavaError as exc:
+        if not fs.exists(marker):
+            raise
+        owner = spark.read.schema("checkpoint STRING").json(marker.toString()).first()
+        if owner is None:
+            raise ValueError(f"{output} is being claimed by another job, or one died while it "
+                             f"claimed it and left {marker.toString()} empty") from exc
+        if owner["checkpoint"] != checkpoint:
+            raise ValueError(f"{output} belongs to checkpoint {owner['checkpoint']}, not {checkpoint}") from exc
+        return
+    out.write(bytearray(json.dumps({"checkpoint": checkpoint}).encode()))
+    out.close()
 
 
 def batch_writer(output: str, mode: str = "replace",

@@ -8,7 +8,9 @@ JSON object with a non-empty ``results`` array starting with an object. Everythi
 the fetch (unwrapping, normalising, falling back) is Spark expressions.
 
 Spark may run a task again, and each action re-runs the plan, so write the fetched
-answers out once (``fetch_to``) before using them more than once. The load on the
+answers out once (``fetch_to``) before using them more than once. Its tasks also keep their
+answers in small chunks as they go, so one that runs again fetches only what it had not
+finished. The load on the
 endpoint is bounded by the tasks that fetch at the same time, times ``concurrency``.
 
 Recorded traffic can stand in for the endpoint (``with_recordings``): the same loop then
@@ -20,12 +22,17 @@ from __future__ import annotations
 import gzip
 import json
 import time
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from email.message import Message
+from hashlib import sha256
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +40,7 @@ DEFAULT_ATTEMPTS = 3
 DEFAULT_TIMEOUT_S = 10
 PAUSE_S = 1.0
 CONCURRENCY = 64
+CHUNK_REQUESTS = 500
 REDIRECTS = (301, 302, 303, 307, 308)
 
 FETCH_SCHEMA = ("request_id LONG, status INT, body STRING, attempts INT, error STRING, "
@@ -153,15 +161,34 @@ def fetch_with_retries(session, url: str, fetch: Fetch, max_attempts: int = DEFA
     return None, None, max_attempts, problem[1], "fallback", problem[0]
 
 
+def kept_chunk(folder: str, part: pd.DataFrame, fetch: Callable[[], pd.DataFrame]) -> pd.DataFrame:
+    """The answers to the requests ``part``: those kept in ``folder``, or else fetched and kept.
+
+    A chunk is written under another name and then renamed, so it is whole or not there.
+    """
+    fs, path = pyarrow.fs.FileSystem.from_uri(folder)
+    requests = part[["request_id", "url"]].to_json(orient="values")
+    name = f"{path}/{sha256(requests.encode()).hexdigest()}.parquet"
+    if fs.get_file_info(name).type == pyarrow.fs.FileType.File:
+        return pq.read_table(name, filesystem=fs).to_pandas()
+    answers = fetch()
+    fs.create_dir(path, recursive=True)
+    unfinished = f"{path}/_{uuid.uuid4().hex}"
+    pq.write_table(pa.Table.from_pandas(answers, preserve_index=False), unfinished, filesystem=fs)
+    fs.move(unfinished, name)
+    return answers
+
+
 def fetch_answers(requests_df: DataFrame, fetch: Fetch = requests_fetch,
                   pause_s: float = PAUSE_S, session_factory: Callable[[], object] | None = None,
-                  concurrency: int = CONCURRENCY) -> DataFrame:
+                  concurrency: int = CONCURRENCY, chunks: str | None = None) -> DataFrame:
     """One row per request (``request_id, url``, optional ``max_attempts, timeout_s``).
 
     Returns ``FETCH_SCHEMA``: the winning status and body, attempts made, the last
     error, the outcome (``fetched``, ``fallback`` or ``invalid``) and, for a fallback, the
     kind of its last answer. Requests that carry recorded ``exchanges`` are answered by
-    ``recorded_fetch`` instead of ``fetch``.
+    ``recorded_fetch`` instead of ``fetch``. ``chunks`` is a shared folder in which tasks keep
+    the answers to every ``CHUNK_REQUESTS`` requests and find those of an earlier attempt.
     """
     keep = [c for c in ("request_id", "url", "max_attempts", "timeout_s", "exchanges")
             if c in requests_df.columns]
@@ -184,19 +211,30 @@ def fetch_answers(requests_df: DataFrame, fetch: Fetch = requests_fetch,
                 given(row, "timeout_s", DEFAULT_TIMEOUT_S, float), pause_s))
 
         with ThreadPoolExecutor(concurrency) as pool:
-            for pdf in batches:
-                out = list(pool.map(answer, pdf.itertuples(index=False)))
-                yield pd.DataFrame(out, columns=[
+            def fetched(part: pd.DataFrame) -> pd.DataFrame:
+                out = list(pool.map(answer, part.itertuples(index=False)))
+                return pd.DataFrame(out, columns=[
                     "request_id", "status", "body", "attempts", "error", "outcome", "failure"]).astype(
                         {"status": "Int32", "attempts": "Int32"})
+
+            for pdf in batches:
+                for start in range(0, len(pdf), CHUNK_REQUESTS):
+                    part = pdf.iloc[start:start + CHUNK_REQUESTS]
+                    yield kept_chunk(chunks, part, lambda: fetched(part)) if chunks else fetched(part)
         close = getattr(session, "close", None)
         if close:
             close()
 
-    return requests_df.select(*keep).mapInPandas(run, FETCH_SCHEMA)
+    requests_df = requests_df.select(*keep)
+    if chunks:  # the same chunks whenever a task runs again
+        requests_df = requests_df.sortWithinPartitions("request_id")
+    return requests_df.mapInPandas(run, FETCH_SCHEMA)
 
 
 def fetch_to(requests_df: DataFrame, folder: str, **kwargs) -> DataFrame:
-    """Fetch once, write the answers to ``folder`` and read them back for reuse."""
-    fetch_answers(requests_df, **kwargs).write.mode("errorifexists").parquet(folder)
+    """Fetch once, write the answers to ``folder`` and read them back for reuse.
+
+    Finished chunks lie in ``<folder>-chunks``, which can go once the answers are written.
+    """
+    fetch_answers(requests_df, chunks=f"{folder}-chunks", **kwargs).write.mode("errorifexists").parquet(folder)
     return requests_df.sparkSession.read.parquet(folder)

@@ -1,6 +1,8 @@
 import json
+import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from strandline.operators.ingest import records_from_answers
@@ -117,3 +119,34 @@ def test_recorded_traffic_answers_as_the_endpoint_would(spark, small_dir):
     got = {r.request_id: (r.attempts, r.failure, None if r.is_synthetic else (r.email, r.city))
            for r in fetched_from_endpoint(spark, small_dir, pause_s=0.0).collect()}
     assert got == want and len({w[1] for w in want.values()}) > 2
+
+
+class _LostTask(BaseException):
+    """Ends the whole task, as a lost executor does (made up for the test)."""
+
+
+def test_a_task_that_runs_again_fetches_unfinished_chunks_only(spark, scratch, tmp_path, monkeypatch):
+    from strandline.sources import http
+    calls, broken = str(tmp_path / "calls"), str(tmp_path / "broken")
+    monkeypatch.setattr(http, "CHUNK_REQUESTS", 10)
+    cloudpickle.register_pickle_by_value(http)
+
+    def fetch(session, url, timeout_s):
+        with open(calls, "a") as f:
+            f.write(url + "\n")
+        if url.endswith("=25") and not os.path.exists(broken):
+            open(broken, "w").close()
+            raise _LostTask
+        return 200, GOOD
+
+    requests = spark.range(40).selectExpr("id as request_id", "concat('http://x/?id=', id) as url").coalesce(1)
+    try:
+        with pytest.raises(Exception):
+            http.fetch_answers(requests, fetch, 0, concurrency=1, chunks=f"{scratch}/chunks").collect()
+        first = open(calls).read().split()
+        rows = http.fetch_answers(requests, fetch, 0, concurrency=1, chunks=f"{scratch}/chunks").collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(http)
+    again = open(calls).read().split()[len(first):]
+    assert sorted(r.request_id for r in rows) == list(range(40)) and {r.status for r in rows} == {200}
+    assert sorted(int(u.split("=")[1]) for u in again) == list(range(20, 40))

@@ -25,6 +25,7 @@ from strandline.llm.storage import written
 
 LEAST_LENGTH = 40  # code points of a key
 LEAST_DOCUMENTS = 5
+HOT_SHARE = 1000  # a line is hot when its documents are more than one in so many of all repeats
 SLICE_LINES = 1 << 19
 SLICE_BITS = 1 << 23  # 16 a line; each is held in a byte
 WHITE_SPACE = " \t\n\v\f\r"
@@ -116,9 +117,15 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH,
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     suspects = written(suspected_repeats(written(long_lines(docs, least_length), "long-lines")), "repeats")
-    common = (suspects.groupBy("digest").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-              .where(F.col("documents") >= least_documents).select("digest", "keeper"))
-    losses = (suspects.join(common, "digest").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    common = written(suspects.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+        .where(F.col("documents") >= least_documents), "common-lines")
+    # At most HOT_SHARE lines can be hot, so they are broadcast and gather in no task.
+    hot = F.col("documents") * HOT_SHARE > suspects.count()
+    hottest = F.broadcast(common.where(hot))
+    repeats = suspects.join(hottest, "digest").unionByName(
+        suspects.join(hottest, "digest", "left_anti").join(common.where(~hot), "digest"))
+    losses = (repeats.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
               .groupBy(F.col("doc_id").alias("loser")).agg(F.collect_set("digest").alias("lost")))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

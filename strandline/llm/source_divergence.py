@@ -24,7 +24,7 @@ from strandline.llm.storage import written
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-BLOCK_CELLS = 1 << 22  # sources x terms of a block
+BLOCK_CELLS = 1 << 18  # sources x terms of a block
 TASK_TERMS = 500_000  # counts that a task holds before it hands them on
 WALK = 1 << 20  # quadrant pairs that are looked at together
 # Letters A-Z in lower case; all other ASCII characters that are not letters part terms.

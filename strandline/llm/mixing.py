@@ -80,14 +80,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     size = F.greatest(F.coalesce(F.length(text_column), F.lit(0)), F.lit(1))
     rates = repetition_rates(docs, F.col(source_column).cast("string"), size, weights, power, epochs)
     rates = rates.select(F.struct("source", "rate", "least", "cumulative").alias("_mix"))
-    known = F.xxhash64(F.lit(seed), F.col(id_column))
-    draw = known.bitwiseAND(F.lit(2**53 - 1)) / F.lit(float(2**53))
+    # The input row travels in one column, so none of its columns can clash with those made here.
+    rows = docs.select(F.struct(*docs.columns).alias("_row"))
+    row_id, source = F.col("_row")[id_column], F.col("_row")[source_column].cast("string")
+    draw = F.xxhash64(F.lit(seed), row_id).bitwiseAND(F.lit(2**53 - 1)) / F.lit(float(2**53))
     copies = F.col("_mix.least") + F.size(F.filter("_mix.cumulative", lambda p: p <= F.col("_draw")))
-    drawn = (docs.join(rates, F.col(source_column).cast("string").eqNullSafe(F.col("_mix.source")))
+    drawn = (rows.join(rates, source.eqNullSafe(F.col("_mix.source")))
              .withColumn("_draw", draw).withColumn("_copies", copies).where(F.col("_copies") > 0)
              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-             .withColumn("_order", F.xxhash64(F.lit(seed), F.lit("order"), F.col(id_column), F.col("_copy"))))
-    columns = [F.col(c) for c in docs.columns if c != copy_column]
+             .withColumn("_order", F.xxhash64(F.lit(seed), F.lit("order"), row_id, F.col("_copy"))))
+    columns = [F.col("_row")[c].alias(c) for c in docs.columns if c != copy_column]
     if copy_column:
         columns.append(F.col("_copy").alias(copy_column))
     return drawn.repartition("_order").sortWithinPartitions("_order").select(*columns)

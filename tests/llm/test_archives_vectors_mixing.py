@@ -101,3 +101,13 @@ def test_mixing_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs, epochs=50.0).select("doc_id").distinct().count() > 5
     assert mixing.mix_sources(odd_docs, copy_column=None).columns == odd_docs.columns
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_mixed_rows_keep_columns_named_like_helpers(spark):
+    names = ["_row", "_mix", "_draw", "_copies", "_copy", "_order", "rate", "least"]
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('s', id % 3) as source", "'text' as text",
+                                       *(f"id * 2 as `{n}`" for n in names))
+    plain = mixing.mix_sources(docs.select("doc_id", "source", "text")).collect()
+    mixed = mixing.mix_sources(docs).collect()
+    assert [(r.doc_id, r.copy) for r in mixed] == [(r.doc_id, r.copy) for r in plain] and len(mixed) > 100
+    assert all(r[n] == 2 * r.doc_id for r in mixed for n in names)

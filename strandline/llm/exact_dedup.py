@@ -22,6 +22,7 @@ from strandline.llm.storage import written
 
 SHARD_ENTRIES = 200_000  # expected digests in a shard, about 20 MB while it is built
 GROUPS = "digest binary, keep_id long, group_size long"
+NO_ID = -2**63  # stands for a null id
 
 
 def _places(words: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -129,19 +130,21 @@ def deduplicate(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Texts are equal when identical after lower-casing A-Z only; a null text equals an
     empty one. Of equal texts the row with the largest id stays. Rows that repeat the
-    winning id are all marked kept. Other columns are ignored; an empty table gives no rows.
+    winning id are all marked kept. A row without an id loses to every other; where a text
+    has only such rows all are kept, with a null ``keep_id``. Other columns are ignored; an
+    empty table gives no rows.
 
     The corpus is taken as two deliveries, split by a hash of the id: the first fills the
     index, the second is looked up in it. Callers with an index of earlier deliveries use
     ``build_index`` and ``merge_groups`` directly.
     """
     digests = written(docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-2**63)).alias("doc_id"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.unhex(normalised_digest(F.col(text_column))).alias("digest")), "digests")
     first = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     shards = 1 + digests.count() // SHARD_ENTRIES
     index = build_index(digest_groups(digests.where(first)), shards)
     groups = merge_groups(index, digest_groups(digests.where(~first)), shards)
     return digests.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        *(F.nullif(F.col(c), F.lit(NO_ID)).alias(c) for c in ("doc_id", "keep_id")), "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandline.llm.storage import map_batches
+
 UNKNOWN = "und"
 PIECE = 2048  # bytes compressed at a time
 SHARPNESS = 40.0  # how fast the score rises with the relative margin
@@ -101,7 +103,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
     the first in alphabetical order. Where the margin to the second is below
     ``least_margin`` the answer is rejected: ``confident`` is false. Texts that are null
     or hold no letter are ``und`` with score 0, as is every text when there are no
-    dictionaries. Repeated rows are judged alike; other columns are ignored.
+    dictionaries. Repeated rows are judged alike, and so are rows without an id; other
+    columns are ignored.
     """
     known = tuple(sorted(dictionaries.items()))
 
@@ -113,6 +116,4 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
             yield out.assign(confident=(out["margin"] >= least_margin) & (out["lang_pred"] != UNKNOWN))
 
     columns = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    kind = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInPandas(
-        predict, f"doc_id {kind}, lang_pred string, score double, margin double, confident boolean")
+    return map_batches(columns, predict, "lang_pred string, score double, margin double, confident boolean")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.llm.storage import written
+from strandline.llm.storage import map_batches, written
 from strandline.llm.tokens import id_bytes, text_encoder
 
 
@@ -50,9 +50,7 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, id_column: s
             place += int(sizes.sum())
 
     columns = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    kind = columns.schema["doc_id"].dataType.simpleString()
-    return written(columns.mapInPandas(
-        encode, f"doc_id {kind}, part int, place long, n long, ids binary"), "encoded")
+    return written(map_batches(columns, encode, "part int, place long, n long, ids binary"), "encoded")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
@@ -64,7 +62,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     (with the end id), ``sequence_id`` and ``offset`` (place in that sequence).
 
     A null or empty text is the end id alone. Repeated rows are packed as often as they
-    come, each whole. An empty table gives no rows. Other columns are ignored.
+    come, each whole, and so are rows without an id. An empty table gives no rows. Other
+    columns are ignored.
     """
     encoded = encoded_documents(docs, tokenizer, end_id, id_column, text_column)
     totals = encoded.groupBy("part").agg(F.sum("n").alias("total"))

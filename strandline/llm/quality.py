@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandline.llm.storage import map_batches
+
 SHRINKAGE = 0.1  # weight of the diagonal in a class covariance
 FLOOR = 0.03  # least variance of a statistic
 
@@ -107,8 +109,7 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id",
                                 "x": [text_statistics(t) for t in batch["text"]]})
 
     columns = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    kind = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInPandas(measure, f"doc_id {kind}, x array<double>")
+    return map_batches(columns, measure, "x array<double>")
 
 
 def train_quality(labelled: DataFrame) -> QualityModel:
@@ -136,7 +137,7 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score, predicted`` per row of ``document_statistics``.
 
     ``score`` is the chance that a document is good; ``predicted`` is 1 from one half on.
-    Empty texts are scored like others; repeated rows score alike.
+    Empty texts and rows without an id are scored like others; repeated rows score alike.
     """
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,5 +145,4 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
             s = model.score(x)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": s, "predicted": (s >= 0.5).astype("i4")})
 
-    kind = statistics.schema["doc_id"].dataType.simpleString()
-    return statistics.mapInPandas(score, f"doc_id {kind}, score double, predicted int")
+    return map_batches(statistics.select("doc_id", "x"), score, "score double, predicted int")

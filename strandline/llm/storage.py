@@ -12,6 +12,7 @@ import uuid
 
 import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandline.session import new_run_folder
 
@@ -24,6 +25,18 @@ def written(df: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_batches(rows: DataFrame, function, columns: str) -> DataFrame:
+    """``rows.mapInPandas`` for rows with a ``doc_id``, which the result has as its first column.
+
+    pandas turns whole numbers beside a null into floats, which merges large ids; so ids
+    travel as text and come back in their own type.
+    """
+    kind = rows.schema["doc_id"].dataType
+    found = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        function, f"doc_id string, {columns}")
+    return found.withColumn("doc_id", F.col("doc_id").cast(kind))
+
+
 def new_file(folder: str, name: str, suffix: str) -> str:
     """A file path in ``folder`` that no other task and no other attempt uses."""
     return f"{folder}/{name}-{uuid.uuid4().hex}{suffix}"

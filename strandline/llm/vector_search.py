@@ -29,17 +29,29 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024, id_column: str = "vec
                     vector_column: str = "embedding") -> DataFrame:
     """``vec_id, dims, v``: the floor of each component times ``scale``.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out, and so are
+    rows without an id.
     """
     v = F.col("v")
     usable = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                            F.col(vector_column).cast("array<double>").alias("v"))
-            .where(F.coalesce(usable, F.lit(False)))
+            .where(F.col("vec_id").isNotNull() & F.coalesce(usable, F.lit(False)))
             .select("vec_id", F.size("v").alias("dims"),
                     F.transform("v", lambda x: F.floor(x * scale)).alias("v")))
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with one row per id: of several, the one with the first vector in order.
+
+    Only ids are shuffled to find those that repeat; while these are few, no other vector moves.
+    """
+    repeated = written(vectors.groupBy("vec_id").count().where("count > 1").select("vec_id"), "repeated-ids")
+    first = (vectors.join(repeated, "vec_id", "left_semi").groupBy("vec_id")
+             .agg(F.min(F.struct("dims", "v")).alias("first")).select("vec_id", "first.dims", "first.v"))
+    return vectors.join(repeated, "vec_id", "left_anti").unionByName(first)
+
+
 def approximations(vectors: DataFrame) -> tuple[DataFrame, dict[int, tuple[np.ndarray, np.ndarray]]]:
     """``vec_id, dims, cells``, written to shared storage, and the grid of the cells.
 
@@ -104,8 +116,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables are results of ``integer_vectors``; queries are compared with vectors of
     as many dimensions. Returns ``query_id, rank, vec_id, score``, rank from 1, ties to the
     smaller id, fewer rows where there are fewer vectors. A query's own id is no answer.
-    Ids are expected to be distinct. Without queries or vectors the result is empty.
+    An id that comes in several rows is one vector, see ``one_per_id``. Without queries or
+    vectors the result is empty.
     """
+    vectors, queries = one_per_id(vectors), one_per_id(queries)
     # Of equal vectors only the k + 1 smallest ids can be answers: the others lose every tie.
     copies = Window.partitionBy("v").orderBy("vec_id")
     vectors = written(vectors.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1)

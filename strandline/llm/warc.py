@@ -13,6 +13,7 @@ payload and the others are revisits of it, which keep only the HTTP header.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -32,14 +33,18 @@ ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def record(page_id: int | str | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
            date: str) -> bytes:
-    """One WARC record of a page; a revisit where ``refers_to`` is given."""
+    """One WARC record of a page; a revisit where ``refers_to`` is given.
+
+    The record of a page without an id is named at random.
+    """
+    name = uuid.uuid4().urn if page_id is None else f"{ID}{page_id}"
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     fields = {"WARC-Type": "response" if refers_to is None else "revisit",
-              "WARC-Record-ID": f"<{ID}{page_id}>", "WARC-Date": date}
+              "WARC-Record-ID": f"<{name}>", "WARC-Date": date}
     if url:  # a line break in an address would end the field
         fields["WARC-Target-URI"] = "%0A".join(url.replace("\r", "%0D").split("\n"))
     fields["WARC-Payload-Digest"] = f"sha256:{digest}"
@@ -101,8 +106,9 @@ def write_archives(pages: DataFrame, date: str | None = None, id_column: str = "
 
     The payload is the page in UTF-8, empty for a null. Of equal payloads of at least
     ``LEAST_REVISIT`` bytes the page with the smallest id is the response and the others
-    revisit it. Repeated rows of one id are alike in kind. ``date`` is when the pages were
-    fetched, by default now. Other columns are ignored; an empty table gives no archives.
+    revisit it. Repeated rows of one id are alike in kind. A page without an id is always a
+    response, which no other page revisits. ``date`` is when the pages were fetched, by
+    default now. Other columns are ignored; an empty table gives no archives.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = new_run_folder(pages.sparkSession, "archives")
@@ -138,7 +144,8 @@ def write_archives(pages: DataFrame, date: str | None = None, id_column: str = "
         yield pd.DataFrame({"archive": files}, dtype="object")
 
     return written(rows.join(revisits, ["page_id", "digest"], "left")
-                   .select("page_id", "url", "html", "digest", F.col("refers_to").cast("string"))
+                   .select(F.col("page_id").cast("string"), "url", "html", "digest",
+                           F.col("refers_to").cast("string"))
                    .mapInPandas(write, "archive string"), "archive-list")
 
 
@@ -176,14 +183,16 @@ def read_member(source, offset: int, length: int) -> tuple[dict[str, str], bytes
 
 
 def _page(reference: str | None) -> int | None:
-    return int(reference.strip("<>").removeprefix(ID)) if reference else None
+    name = (reference or "").strip("<>")
+    return int(name.removeprefix(ID)) if name.startswith(ID) else None
 
 
 def read_pages(archives: DataFrame) -> DataFrame:
     """``page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to``.
 
     Reads each record by its index entry. Size and digest are those of the full payload;
-    ``payload`` is null for a revisit, whose response has it. A response whose payload does
+    ``payload`` is null for a revisit, whose response has it; ``page_id`` is null for a page
+    that had none. A response whose payload does
     not match its digest fails the job.
     """
     columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -219,5 +228,5 @@ def read_pages(archives: DataFrame) -> DataFrame:
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame([r[:-1] for r in rows], columns=columns[:-1])
-    return frame.assign(refers_to=pd.array([r[-1] for r in rows], "Int64"))
+    frame = pd.DataFrame(rows, columns=columns, dtype="object")
+    return frame.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})

@@ -35,6 +35,7 @@ import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ATTEMPTS = 3
 DEFAULT_TIMEOUT_S = 10
@@ -62,6 +63,22 @@ def body_text(body: bytes | None, content_type: str | None) -> str | None:
         return body.decode("utf-8", "replace")
 
 
+def answer_text(body: bytes | None, content_encoding: str | None, content_type: str | None) -> str | None:
+    """The text of a recorded body, unpacked if it was sent as gzip; NULL if it can't be."""
+    if body is not None and content_encoding == "gzip":
+        try:
+            body = gzip.decompress(body)
+        except (OSError, EOFError, zlib.error):  # an answer, but not a readable one
+            return None
+    return body_text(body, content_type)
+
+
+@F.pandas_udf(T.StringType())
+def recorded_text(body: pd.Series, content_encoding: pd.Series, content_type: pd.Series) -> pd.Series:
+    """``answer_text`` of the recorded exchanges in a table."""
+    return pd.Series(map(answer_text, body, content_encoding, content_type), dtype=object)
+
+
 def requests_fetch(session, url: str, timeout_s: float) -> tuple:
     """GET ``url`` with the ``requests`` library; returns (status code, text)."""
     resp = session.get(url, timeout=timeout_s)
@@ -95,13 +112,7 @@ def recorded_fetch(recording: Recording, url: str, timeout_s: float) -> tuple:
         if answer["status"] not in REDIRECTS or not answer["location"]:
             break
         hop += 1
-    body = answer["body"]
-    if body is not None and answer["content_encoding"] == "gzip":
-        try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):  # an answer, but not a readable one
-            body = None
-    return answer["status"], body_text(body, answer["content_type"])
+    return answer["status"], answer_text(answer["body"], answer["content_encoding"], answer["content_type"])
 
 
 def with_recordings(requests_df: DataFrame, exchanges: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Fetching JSON answers from an HTTP endpoint, one request row at a time.
 
 The call itself is I/O, so it runs in Python inside ``mapInPandas``: each task
-opens one HTTP session for its partition and works on ``concurrency`` requests at a
-time, at most ``max_attempts`` attempts each with a fixed pause between them. An
+opens one HTTP session for its partition and makes ``concurrency`` calls at a time. A
+request gets at most ``max_attempts`` attempts with a fixed pause between them; while it
+pauses, others are called. An
 attempt fails on any error: no answer, a status outside 200-299, a body that is not a
 JSON object with a non-empty ``results`` array starting with an object. Everything after
 the fetch (unwrapping, normalising, falling back) is Spark expressions.
@@ -19,6 +20,7 @@ makes its calls to each request's recorded exchanges.
 
 from __future__ import annotations
 
+import asyncio
 import gzip
 import json
 import time
@@ -41,7 +43,7 @@ DEFAULT_ATTEMPTS = 3
 DEFAULT_TIMEOUT_S = 10
 PAUSE_S = 1.0
 CONCURRENCY = 64
-CHUNK_REQUESTS = 500
+CHUNK_REQUESTS = 10_000  # a chunk lasts as long as the pauses of one request at least
 REDIRECTS = (301, 302, 303, 307, 308)
 
 FETCH_SCHEMA = ("request_id LONG, status INT, body STRING, attempts INT, error STRING, "
@@ -147,29 +149,54 @@ def answer_problem(status, body) -> tuple[str, str] | None:
     return None
 
 
-def fetch_with_retries(session, url: str, fetch: Fetch, max_attempts: int = DEFAULT_ATTEMPTS,
-                       timeout_s: float = DEFAULT_TIMEOUT_S, pause_s: float = PAUSE_S,
-                       sleep: Callable[[float], None] = time.sleep) -> tuple:
-    """(status, body, attempts, error, outcome, failure) for one request.
+def attempts_at(session, url: str, fetch: Fetch, max_attempts: int | None = DEFAULT_ATTEMPTS,
+                timeout_s: float = DEFAULT_TIMEOUT_S) -> Iterator[tuple | None]:
+    """Make one attempt per step: None asks for a pause before the next, a tuple is the result.
 
-    ``failure`` is the envelope kind of the last attempt when all failed.
+    The result is (status, body, attempts, error, outcome, failure); ``failure`` is the
+    envelope kind of the last attempt when all failed.
     """
     if max_attempts is None:
         max_attempts = DEFAULT_ATTEMPTS
     if max_attempts < 1:
-        return None, None, 0, "attempt limit below 1", "invalid", None
+        yield None, None, 0, "attempt limit below 1", "invalid", None
+        return
     problem = None
     for attempt in range(1, max_attempts + 1):
         try:
             status, body = fetch(session, url.strip(), timeout_s)
             problem = answer_problem(status, body)
-            if problem is None:
-                return status, body, attempt, None, "fetched", None
         except Exception as exc:  # any failure of one attempt: try again
             problem = "no_response", f"{type(exc).__name__}: {exc}"
+        if problem is None:
+            yield status, body, attempt, None, "fetched", None
+            return
         if attempt < max_attempts:
-            sleep(pause_s)
-    return None, None, max_attempts, problem[1], "fallback", problem[0]
+            yield None
+    yield None, None, max_attempts, problem[1], "fallback", problem[0]
+
+
+def fetch_with_retries(session, url: str, fetch: Fetch, max_attempts: int = DEFAULT_ATTEMPTS,
+                       timeout_s: float = DEFAULT_TIMEOUT_S, pause_s: float = PAUSE_S,
+                       sleep: Callable[[float], None] = time.sleep) -> tuple:
+    """The result of ``attempts_at`` for one request."""
+    for result in attempts_at(session, url, fetch, max_attempts, timeout_s):
+        if result is not None:
+            return result
+        sleep(pause_s)
+
+
+async def fetch_together(requests: list[Iterator[tuple | None]], pool: ThreadPoolExecutor,
+                         pause_s: float) -> list[tuple]:
+    """The results of many ``attempts_at``; a request that pauses holds no thread of ``pool``."""
+    loop = asyncio.get_running_loop()
+
+    async def result_of(attempts: Iterator[tuple | None]) -> tuple:
+        while (result := await loop.run_in_executor(pool, next, attempts)) is None:
+            await asyncio.sleep(pause_s)
+        return result
+
+    return await asyncio.gather(*map(result_of, requests))
 
 
 def kept_chunk(folder: str, part: pd.DataFrame, fetch: Callable[[], pd.DataFrame]) -> pd.DataFrame:
@@ -214,16 +241,16 @@ def fetch_answers(requests_df: DataFrame, fetch: Fetch = requests_fetch,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = session_factory()
 
-        def answer(row) -> tuple:
+        def attempts(row) -> Iterator[tuple | None]:
             target = (Recording(row.exchanges), row.url, recorded_fetch) if recorded else (
                 session, row.url, fetch)
-            return (row.request_id, *fetch_with_retries(
-                *target, given(row, "max_attempts", DEFAULT_ATTEMPTS, int),
-                given(row, "timeout_s", DEFAULT_TIMEOUT_S, float), pause_s))
+            return attempts_at(*target, given(row, "max_attempts", DEFAULT_ATTEMPTS, int),
+                               given(row, "timeout_s", DEFAULT_TIMEOUT_S, float))
 
         with ThreadPoolExecutor(concurrency) as pool:
             def fetched(part: pd.DataFrame) -> pd.DataFrame:
-                out = list(pool.map(answer, part.itertuples(index=False)))
+                results = asyncio.run(fetch_together([*map(attempts, part.itertuples(index=False))], pool, pause_s))
+                out = [(i, *result) for i, result in zip(part["request_id"], results)]
                 return pd.DataFrame(out, columns=[
                     "request_id", "status", "body", "attempts", "error", "outcome", "failure"]).astype(
                         {"status": "Int32", "attempts": "Int32"})

@@ -121,6 +121,20 @@ def test_recorded_traffic_answers_as_the_endpoint_would(spark, small_dir):
     assert got == want and len({w[1] for w in want.values()}) > 2
 
 
+def test_requests_that_pause_do_not_hold_up_others(spark):
+    import time
+
+    def failing(session, url, timeout_s):
+        return 503, ""
+
+    requests = spark.range(300).selectExpr("id as request_id", "concat('http://x/?id=', id) as url").coalesce(1)
+    start = time.monotonic()
+    rows = fetch_answers(requests, failing, pause_s=1.0, session_factory=lambda: None, concurrency=4).collect()
+    # One after another in four threads, the 600 pauses would take 150 s.
+    assert 2 <= time.monotonic() - start < 30
+    assert [(r.request_id, r.attempts, r.outcome) for r in rows] == [(i, 3, "fallback") for i in range(300)]
+
+
 class _LostTask(BaseException):
     """Ends the whole task, as a lost executor does (made up for the test)."""
 

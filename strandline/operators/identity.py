@@ -4,8 +4,8 @@ Records are nodes; two records link when their normalised e-mails are equal, or
 when both name and zip are equal. Linking goes through keys, never through
 record pairs: every record points at its e-mail key and its name-and-zip key, and
 components are found on the much smaller key graph, whose edges join the two keys
-of one record. A key shared by a tenth of all records (one prolific sender) is one
-key node, so no group of record pairs is ever built.
+of one record where other records have them too. A key shared by a tenth of all records
+(one prolific sender) is one key node, so no group of record pairs is ever built.
 
 Components of the key graph come from alternating large-star and small-star rounds
 (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014); each round
@@ -33,6 +33,11 @@ def node_id(partition, offset) -> F.Column:
         F.raise_error(F.lit("partition or offset out of range for node ids")))
 
 
+def _digest(text: F.Column) -> F.Column:
+    """16 bytes of SHA-256 that stand for a text in joins and groups; NULL for NULL."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def _edges_state(edges: DataFrame) -> tuple[int, object]:
     row = edges.agg(F.count(F.lit(1)).alias("n"),
                     F.sum((F.xxhash64("a", "b") % (1 << 31)).cast("decimal(38,0)")).alias("h")
@@ -87,26 +92,21 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     spark = records.sparkSession
     nodes = records.where(F.col("name").isNotNull() | F.col("email").isNotNull()).select(
         node_id(F.col("partition"), F.col("offset")).alias("nid"),
-        email_key(F.col("email")).alias("ek"),
-        F.when(F.col("name").isNotNull() & F.col("zip").isNotNull(),
-               F.concat(F.length("name").cast("string"), F.lit(":"), F.col("name"),
-                        F.col("zip"))).alias("nk"))
+        _digest(email_key(F.col("email"))).alias("ek"),
+        _digest(F.when(F.col("name").isNotNull() & F.col("zip").isNotNull(),
+                       F.concat(F.length("name").cast("string"), F.lit(":"), F.col("name"),
+                                F.col("zip")))).alias("nk"))
     # Written once: the parse of the records is not repeated by the later steps.
     nodes.write.parquet(f"{work_dir}/nodes")
     nodes = spark.read.parquet(f"{work_dir}/nodes")
-    # Records with the same two keys are one node, the smallest of them, so a prolific
-    # sender is reduced to a row per task before anything is joined.
-    linkable = nodes.where(F.col("ek").isNotNull() | F.col("nk").isNotNull())
-    linkable.groupBy("ek", "nk").agg(F.min("nid").alias("nid")).write.parquet(f"{work_dir}/pairs")
-    pairs = spark.read.parquet(f"{work_dir}/pairs")
-    keys = (pairs.select("nid", F.lit(0).alias("kind"), F.col("ek").alias("k"))
-            .unionByName(pairs.select("nid", F.lit(1).alias("kind"), F.col("nk").alias("k")))
+    keys = (nodes.select("nid", F.lit(0).alias("kind"), F.col("ek").alias("k"))
+            .unionByName(nodes.select("nid", F.lit(1).alias("kind"), F.col("nk").alias("k")))
             .where(F.col("k").isNotNull()))
-    # Each key is named after its smallest record: kid = 2 * nid + kind.
-    key_ids = keys.groupBy("kind", "k").agg(
-        (F.min("nid") * 2 + F.first("kind")).alias("kid"))
-    node_keys = keys.join(key_ids, ["kind", "k"]).select("nid", "kind", "kid")
-    per_node = node_keys.groupBy("nid").agg(
+    # Only a key that several records have links any. Each is named after its smallest
+    # record: kid = 2 * nid + kind.
+    shared = (keys.groupBy("kind", "k").agg(F.min("nid").alias("first"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1).select("kind", "k", (F.col("first") * 2 + F.col("kind")).alias("kid")))
+    per_node = keys.join(shared, ["kind", "k"]).groupBy("nid").agg(
         F.min(F.when(F.col("kind") == 0, F.col("kid"))).alias("ke"),
         F.min(F.when(F.col("kind") == 1, F.col("kid"))).alias("kn"))
     per_node.write.parquet(f"{work_dir}/per_node")
@@ -114,15 +114,11 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     edges = per_node.where(F.col("ke").isNotNull() & F.col("kn").isNotNull()).select(
         F.col("ke").alias("a"), F.col("kn").alias("b"))
     comp = star_components(edges, f"{work_dir}/components")
-    with_e = (per_node.join(comp.select(F.col("node").alias("ke"), F.col("root").alias("re")),
-                            "ke", "left"))
-    with_n = with_e.join(comp.select(F.col("node").alias("kn"), F.col("root").alias("rn")),
-                         "kn", "left")
-    root_kid = F.least(F.coalesce("re", "ke"), F.coalesce("rn", "kn"))
-    keyed = with_n.select("nid", F.shiftright(root_kid, 1).alias("root"))
-    roots = pairs.join(keyed, "nid").select(F.col("ek").alias("_ek"), F.col("nk").alias("_nk"), "root")
-    same = F.col("ek").eqNullSafe(F.col("_ek")) & F.col("nk").eqNullSafe(F.col("_nk"))
-    everyone = nodes.join(roots, same, "left").select("nid", F.coalesce("root", "nid").alias("root"))
+    # Both keys of a record lie in one component, so either leads to its root.
+    linked = (per_node.select("nid", F.coalesce("ke", "kn").alias("node")).join(comp, "node", "left")
+              .select("nid", F.shiftright(F.coalesce("root", "node"), 1).alias("root")))
+    everyone = nodes.select("nid").join(linked, "nid", "left").select(
+        "nid", F.coalesce("root", "nid").alias("root"))
     mask = (1 << OFFSET_BITS) - 1
     return everyone.select(
         F.shiftright("nid", OFFSET_BITS).cast("int").alias("partition"),

@@ -7,11 +7,12 @@ components are found on the much smaller key graph, whose edges join the two key
 of one record where other records have them too. A key shared by a tenth of all records
 (one prolific sender) is one key node, so no group of record pairs is ever built.
 
-Components of the key graph come from alternating large-star and small-star rounds
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014); each round
-is a grouped minimum and a join, and converges in O(log^2 n) rounds to stars
-centred on each component's smallest node. Every round is written to the work
-folder, which cuts the lineage and lets a lost executor recompute one round only.
+The more records there are, the more keys are shared, until most lie in one component. So
+the key graph is contracted round by round (``contracted_components``): each round leaves
+a fraction of the nodes and edges, so all rounds together move a few times what the first does.
+``star_components`` keeps about as many edges in every round, which suits small graphs.
+Every round is written to the work folder, which cuts the lineage and lets a lost executor
+recompute one round only.
 """
 
 from __future__ import annotations
@@ -45,15 +46,24 @@ def _edges_state(edges: DataFrame) -> tuple[int, object]:
     return row["n"], row["h"]
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """Every edge once, its larger node first, without self-loops."""
+    return (edges.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
 def star_components(edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
     """``node, root`` for every node of an undirected edge list ``(a, b)`` of longs.
 
     ``root`` is the smallest node of the component. Self-loops and repeats are
     ignored. Nodes must be non-negative.
+
+    Alternates large-star and small-star rounds (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014), each a grouped minimum and a join. They converge in
+    O(log^2 n) rounds to stars centred on each component's smallest node.
     """
     spark = edges.sparkSession
-    e = (edges.where(F.col("a") != F.col("b"))
-         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    e = _simple(edges)
     path = f"{work_dir}/round=0"
     e.write.parquet(path)
     e = spark.read.parquet(path)
@@ -83,6 +93,47 @@ def star_components(edges: DataFrame, work_dir: str, max_rounds: int = 64) -> Da
     return leaves.unionByName(roots.join(leaves.select("node"), "node", "left_anti"))
 
 
+def _scrambled(node: F.Column, seed: int) -> F.Column:
+    """A non-negative id in a pseudo-random order; scrambled again, it is the id itself."""
+    low = node.bitwiseAND(F.lit((1 << 31) - 1))
+    mask = F.xxhash64(low, F.lit(seed)).bitwiseAND(F.lit((1 << 32) - 1))
+    return node.bitwiseXOR(F.shiftleft(mask, 31))
+
+
+def contracted_components(edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
+    """``node, root`` as ``star_components`` gives them, for graphs with very many edges.
+
+    In each round every node takes the name of the first among itself and its neighbours, in
+    an order drawn anew (Bögeholz et al., "In-database connected component analysis", 2020).
+    Edges between nodes of one name are gone, equal ones fall together.
+    """
+    spark = edges.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{work_dir}/{name}")
+
+    e = stored(_simple(edges), "round=0")
+    steps: list[DataFrame] = []
+    while not steps or not e.isEmpty():
+        r = len(steps) + 1
+        if r > max_rounds:
+            raise RuntimeError(f"components were not contracted in {max_rounds} rounds")
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min(_scrambled(F.col("b"), r)).alias("first"))
+        step = stored(first.select(F.col("a").alias("node"), _scrambled(
+            F.least("first", _scrambled(F.col("a"), r)), r).alias("name")), f"names={r}")
+        e = stored(_simple(e.join(step.toDF("a", "x"), "a").join(step.toDF("b", "y"), "b")
+                           .select(F.col("x").alias("a"), F.col("y").alias("b"))), f"round={r}")
+        steps.append(step)
+    named = steps.pop()
+    while steps:  # a name that a later round doesn't have is final
+        named = (steps.pop().join(named.toDF("name", "later"), "name", "left")
+                 .select("node", F.coalesce("later", "name").alias("name")))
+    named = stored(named, "named")
+    return named.join(named.groupBy("name").agg(F.min("node").alias("root")), "name").select("node", "root")
+
+
 def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     """``partition, offset, root_partition, root_offset`` for every linkable record.
 
@@ -101,7 +152,7 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     nodes = spark.read.parquet(f"{work_dir}/nodes")
     keys = (nodes.select("nid", F.lit(0).alias("kind"), F.col("ek").alias("k"))
             .unionByName(nodes.select("nid", F.lit(1).alias("kind"), F.col("nk").alias("k")))
-            .where(F.col("k").isNotNull()))
+            .where(F.col("k").isNotNull()).repartition("kind", "k"))  # moved once for both uses below
     # Only a key that several records have links any. Each is named after its smallest
     # record: kid = 2 * nid + kind.
     shared = (keys.groupBy("kind", "k").agg(F.min("nid").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -113,7 +164,7 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
     per_node = spark.read.parquet(f"{work_dir}/per_node")
     edges = per_node.where(F.col("ke").isNotNull() & F.col("kn").isNotNull()).select(
         F.col("ke").alias("a"), F.col("kn").alias("b"))
-    comp = star_components(edges, f"{work_dir}/components")
+    comp = contracted_components(edges, f"{work_dir}/components")
     # Both keys of a record lie in one component, so either leads to its root.
     linked = (per_node.select("nid", F.coalesce("ke", "kn").alias("node")).join(comp, "node", "left")
               .select("nid", F.shiftright(F.coalesce("root", "node"), 1).alias("root")))

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from strandline.functions.text import email_key
 
+PLACE = ("address", "city", "nation", "zip", "latitude", "longitude")
+
 OFFSET_BITS = 42
 PARTITION_LIMIT = 1 << (62 - OFFSET_BITS)
 
@@ -178,22 +180,23 @@ def link_records(records: DataFrame, work_dir: str) -> DataFrame:
         (F.col("root").bitwiseAND(F.lit(mask))).alias("root_offset"))
 
 
-def unify_records(records: DataFrame, links: DataFrame) -> DataFrame:
+def unify_records(records: DataFrame, links: DataFrame, place: tuple[str, ...] = PLACE) -> DataFrame:
     """One row per person: the latest known values of the records that ``links`` joins.
 
     ``links`` is the result of ``link_records``. Name, gender and e-mail each come from the
     latest record that has one; the parts of a place come together from the latest record
-    with an address. Partial aggregation reduces a person with many records in every task.
+    with an address. Only the parts in ``place`` are returned, and only they are moved.
+    Partial aggregation reduces a person with many records in every task.
     """
     order = F.struct("timestamp", "partition", "offset")
 
-    def latest(value: str | F.Column, known: str) -> F.Column:
-        return F.max_by(value, F.when(F.col(known).isNotNull(), order))
+    def latest(column: str) -> F.Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), order)).alias(column)
 
-    place = ["address", "city", "nation", "zip", "latitude", "longitude"]
-    people = records.join(links, ["partition", "offset"]).groupBy("root_partition", "root_offset").agg(
-        *(latest(c, c).alias(c) for c in ("name", "gender", "email")),
-        latest(F.struct(*place), "address").alias("_place"),
+    known = records.select("partition", "offset", "timestamp", "name", "gender", "email",
+                           F.when(F.col("address").isNotNull(), F.struct(*place)).alias("_place"))
+    people = known.join(links, ["partition", "offset"]).groupBy("root_partition", "root_offset").agg(
+        *(latest(c) for c in ("name", "gender", "email", "_place")),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
         F.count(F.lit(1)).alias("records"))
     return people.select("root_partition", "root_offset", "name", "gender",

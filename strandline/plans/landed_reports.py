@@ -18,6 +18,7 @@ from strandline.functions.json import (
 from strandline.functions.lenient import lenient_double
 from strandline.functions.pseudonym import md5_decimal
 from strandline.functions.text import email_domain, email_key
+from strandline.operators.identity import PLACE, link_records, unify_records
 from strandline.operators.landed import record_key_columns
 from strandline.plans.messages import landed_records, topic_messages
 from strandline.schemas import USER_COLUMNS
@@ -270,17 +271,15 @@ def heavy_email_senders(spark: SparkSession, tables_dir: str, share: float = 0.0
 
 def linked_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed record's identity root: components over shared e-mail or name and zip."""
-    from strandline.operators.identity import link_records
     from strandline.session import new_run_folder
     return link_records(landed_records(spark, tables_dir), new_run_folder(spark, "identities"))
 
 
-def unified_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current record per person, from all records linked to them."""
-    from strandline.operators.identity import link_records, unify_records
+def unified_people(spark: SparkSession, tables_dir: str, place: tuple[str, ...] = PLACE) -> DataFrame:
+    """One current record per person, from all records linked to them, with these parts of its place."""
     from strandline.session import new_run_folder
     records = landed_records(spark, tables_dir)
-    return unify_records(records, link_records(records, new_run_folder(spark, "people")))
+    return unify_records(records, link_records(records, new_run_folder(spark, "people")), place)
 
 
 SCHEMA_DRIFT_KEYS_SQL = """

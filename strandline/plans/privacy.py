@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strandline.functions.json import allow_duplicate_json_keys, decode_value, let, parse_user_value
 from strandline.functions.text import email_key
 from strandline.operators.anonymity import RELEASED, group_people
+from strandline.operators.identity import PLACE
 from strandline.operators.responses import results_array
 from strandline.plans.landed_reports import unified_people
 from strandline.plans.messages import all_messages
@@ -98,7 +99,8 @@ def personal_data_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anonymous_user_counts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """People per combination of released values, each shared by at least ``k``; logs how many are withheld."""
     folder = new_run_folder(spark, "anonymous-users")
-    group_people(unified_people(spark, tables_dir), k).write.parquet(folder)
+    people = unified_people(spark, tables_dir, place=tuple(c for c in PLACE if c in RELEASED))
+    group_people(people, k).write.parquet(folder)
     groups = spark.read.parquet(folder)
     withheld = groups.where(~F.col("released")).agg(F.sum("people")).first()[0] or 0
     LOG.warning("%s person(s) withheld: fewer than %s share their values", withheld, k)
